@@ -40,6 +40,11 @@ def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.parse_messages(read_table(spark, data_dir, MESSAGES))
 
 
+def message_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payload health per topic partition: null, not an object, wrong-kind fields."""
+    return messages.payload_quality(read_table(spark, data_dir, MESSAGES))
+
+
 def publish_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encodes every snapshot row as a JSON message and publishes it.
 

@@ -29,17 +29,25 @@ def write_batch(
     sink_format: str = "parquet",
     options: dict[str, str] | None = None,
 ) -> None:
-    """Stores one micro-batch under its batch id; an empty batch stores nothing."""
-    if batch.isEmpty():
-        return
-    if sink_format == "parquet":
-        batch.write.mode("overwrite").parquet(f"{collection}/{BATCH_ID}={batch_id}")
-        return
-    # Document stores: a deterministic document id per (batch, row) makes a
-    # replayed batch replace its own documents instead of adding copies.
-    keyed = batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
-    keyed = keyed.withColumn("_id", F.sha2(F.to_json(F.struct(*keyed.columns)), 256))
-    keyed.write.format(sink_format).mode("append").options(**(options or {})).save()
+    """Stores one micro-batch under its batch id; an empty batch stores nothing.
+
+    The batch is persisted first, so the emptiness check and the write read
+    the micro-batch (and run any stateful operator) once.
+    """
+    batch.persist()
+    try:
+        if batch.isEmpty():
+            return
+        if sink_format == "parquet":
+            batch.write.mode("overwrite").parquet(f"{collection}/{BATCH_ID}={batch_id}")
+            return
+        # Document stores: a deterministic document id per (batch, row) makes a
+        # replayed batch replace its own documents instead of adding copies.
+        keyed = batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
+        keyed = keyed.withColumn("_id", F.sha2(F.to_json(F.struct(*keyed.columns)), 256))
+        keyed.write.format(sink_format).mode("append").options(**(options or {})).save()
+    finally:
+        batch.unpersist()
 
 
 def collection_writer(collection: str, sink_format: str = "parquet", options: dict[str, str] | None = None):

@@ -68,3 +68,41 @@ def parse_messages(messages: DataFrame, keep: list[str] = MESSAGE_ID_COLUMNS) ->
 def records_of(messages: DataFrame) -> DataFrame:
     """Just the 11 record fields of every message."""
     return parse_messages(messages, keep=[])
+
+
+def _raw_schema():
+    from pyspark.sql import types as T
+
+    return T.StructType([T.StructField(f, T.StringType(), True) for f in RECORD_FIELDS])
+
+
+def payload_quality(messages_df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Per group of messages: null payloads, payloads that are not one JSON
+    object, messages with a field of the wrong kind, and complete records.
+
+    A field is of the wrong kind when it is present and not JSON null, but
+    does not parse as its declared type (a quoted number, "yes" for a boolean).
+    """
+    keys = keys if keys is not None else ["topic", "partition"]
+    text = decode_payload("value")
+    obj = F.trim(text).rlike(r"(?s)^\{.*\}$")
+    typed = F.when(obj, F.from_json(text, RECORD_SCHEMA))
+    raw = F.when(obj, F.from_json(text, _raw_schema()))
+    df = messages_df.select(*keys, F.col("value").isNull().alias("null_payload"), typed.alias("t"), raw.alias("r"))
+    wrong = None
+    for f in RECORD_FIELDS:
+        c = F.col(f"r.{f}").isNotNull() & F.col(f"t.{f}").isNull()
+        wrong = c if wrong is None else wrong | c
+    complete = None
+    for f in RECORD_FIELDS[1:]:
+        c = F.col(f"t.{f}").isNotNull()
+        if f in ("total_spend", "average_rating"):
+            c = c & ~F.isnan(F.col(f"t.{f}"))
+        complete = c if complete is None else complete & c
+    return df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("null_payload")).alias("null_payloads"),
+        F.count_if(~F.col("null_payload") & F.col("t").isNull()).alias("not_json_objects"),
+        F.count_if(F.col("t").isNotNull() & wrong).alias("wrong_kind_messages"),
+        F.count_if(F.col("t").isNotNull() & complete).alias("complete_records"),
+    )

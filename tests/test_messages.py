@@ -54,3 +54,20 @@ def test_publish_round_trip(spark, odd, scratch):
             if isinstance(v, float) and math.isnan(v):
                 v = None
             assert got[k][f] == v, (k, f)
+
+
+def test_payload_quality_counts(spark):
+    # Made-up payloads for the test.
+    texts = [
+        None,
+        "ping",
+        '{"customer_id": 1, "age": "42"}',
+        '{"customer_id": 2, "age": null}',
+        '{"customer_id": 3, "gender": "Male", "age": 30, "city": "A", "membership_type": "Gold", '
+        '"total_spend": 1.5, "items_purchased": 2, "average_rating": 4.0, "discount_applied": true, '
+        '"days_since_last_purchase": 3, "satisfaction_level": "Neutral"}',
+    ]
+    df = spark.createDataFrame([("t", 0, t) for t in texts], "topic string, partition int, value string")
+    df = df.withColumn("value", F.col("value").cast("binary"))
+    r = messages.payload_quality(df).first()
+    assert (r["messages"], r["null_payloads"], r["not_json_objects"], r["wrong_kind_messages"], r["complete_records"]) == (5, 1, 1, 1, 1)

@@ -80,3 +80,25 @@ def with_row_id(df: DataFrame, out: str = "row_id") -> DataFrame:
 
 def record_columns(df: DataFrame) -> DataFrame:
     return df.select(*RECORD_FIELDS)
+
+
+def filter_by_label(df: DataFrame, column: str, value) -> DataFrame:
+    """Rows of one cluster, one class or one anomaly flag."""
+    return df.where(F.col(column) == F.lit(value))
+
+
+def filter_not_null(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows with a value in every one of ``columns``."""
+    cond = None
+    for c in columns:
+        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
+    return df.where(cond)
+
+
+def attach_scores(df: DataFrame, scores: DataFrame, key: list[str]) -> DataFrame:
+    """Inner equi-join of rows to scores stored separately, on a real key.
+
+    Spark picks a broadcast or a sort-merge join from the sides' sizes; the
+    key must identify a row on both sides (generated row ids do not).
+    """
+    return df.join(scores, key, "inner")

@@ -139,3 +139,21 @@ def run_until_any_ends(spark, queries: list[StreamingQuery]) -> list[StreamingQu
         q.awaitTermination()
     spark.streams.resetTerminated()
     return queries
+
+
+def start_console_sink(df: DataFrame, checkpoint: str, output_mode: str = "append",
+                       trigger: dict | None = None, rows_per_batch: int = 2**31 - 1) -> StreamingQuery:
+    """Spark's console sink, untruncated, with its own checkpoint."""
+    w = (
+        df.writeStream.outputMode(output_mode)
+        .format("console")
+        .option("truncate", "false")
+        .option("numRows", str(rows_per_batch))
+        .option("checkpointLocation", checkpoint)
+    )
+    return _trigger(w, trigger).start()
+
+
+def print_frame(df: DataFrame, rows: int = 2**31 - 1) -> None:
+    """Prints a bounded frame (one batch of anomalies, a report) untruncated."""
+    df.write.format("console").option("truncate", "false").option("numRows", str(rows)).save()

@@ -131,3 +131,49 @@ def test_console_prints_every_batch(spark, odd, scratch, capsys):
     q.awaitTermination()
     printed = collections.read_history(spark, f"{scratch}/printed", sq.AT_RISK_COLLECTION_SCHEMA)
     assert printed.select("batch_id").distinct().count() == 2
+
+
+def test_stream_scoring_equals_batch(spark, odd, scratch):
+    from retailscope.operators import isolation_forest as iforest
+    from retailscope.operators.features import load_preprocessing
+    from retailscope.plans.modelling import prepare
+    from retailscope.streaming import scoring
+
+    p = prepare(spark, odd, "test_stream_scoring")
+    forest = iforest.fit(p.train, seed=42)
+    forest.save(f"{scratch}/forest")
+    pre = load_preprocessing(p.path)
+    loaded = iforest.IsolationForest.load(spark, f"{scratch}/forest")
+
+    write_message_files(spark, odd, f"{scratch}/source", 3)
+    parsed = messages.parse_messages(messages.stored_messages_stream(spark, f"{scratch}/source", 1))
+    q = scoring.start_file_sink(scoring.anomaly_alerts(parsed, pre, loaded), "alerts", f"{scratch}/alerts",
+                                f"{scratch}/cp_alerts", {"availableNow": True})
+    q.awaitTermination()
+    q = scoring.start_file_sink(scoring.stream_features(parsed, pre), "features", f"{scratch}/features",
+                                f"{scratch}/cp_features", {"availableNow": True})
+    q.awaitTermination()
+
+    batch = messages.parse_messages(read_table(spark, odd, "behavior_messages"))
+    key = ["topic", "partition", "offset"]
+    want = {tuple(r[k] for k in key): r["anomaly_score"] for r in scoring.anomaly_alerts(batch, pre, loaded).collect()}
+    got = {tuple(r[k] for k in key): r["anomaly_score"] for r in spark.read.parquet(f"{scratch}/alerts").collect()}
+    assert got == want and len(got) > 0
+    want_f = {tuple(r[k] for k in key): r["scaled_features"] for r in scoring.stream_features(batch, pre).collect()}
+    got_f = {tuple(r[k] for k in key): r["scaled_features"] for r in spark.read.parquet(f"{scratch}/features").collect()}
+    assert got_f == want_f
+
+
+def test_only_incomplete_messages_give_no_alerts(spark, odd, scratch):
+    from retailscope.operators import isolation_forest as iforest
+    from retailscope.plans.modelling import prepare
+    from retailscope.streaming import scoring
+
+    p = prepare(spark, odd, "test_incomplete")
+    forest = iforest.fit(p.train, seed=42)
+    # Made-up messages for the test, each missing a field.
+    texts = ['{"customer_id": 1, "age": 30}', "ping", '{"customer_id": 2, "gender": "Male"}']
+    df = spark.createDataFrame([("t", 0, i, t) for i, t in enumerate(texts)],
+                               "topic string, partition int, offset long, value string")
+    df = df.withColumn("value", F.col("value").cast("binary"))
+    assert scoring.anomaly_alerts(messages.parse_messages(df), p.model, forest).count() == 0

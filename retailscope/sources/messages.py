@@ -48,6 +48,12 @@ def decode_payload(value: str | Column = "value") -> Column:
     return v.cast("string")
 
 
+def looks_like_object(text: Column) -> Column:
+    """Text that, trimmed, opens and closes like one JSON object."""
+    t = F.trim(text)
+    return t.startswith("{") & t.endswith("}")
+
+
 def parse_payload(text: Column) -> Column:
     """JSON text to the typed record, field by field.
 
@@ -55,13 +61,18 @@ def parse_payload(text: Column) -> Column:
     others are kept.  NULL, or text that is not one JSON object, gives a
     record of NULLs.
     """
-    looks_like_object = F.trim(text).rlike(r"(?s)^\{.*\}$")
-    return F.when(looks_like_object, F.from_json(text, RECORD_SCHEMA))
+    return F.when(looks_like_object(text), F.from_json(text, RECORD_SCHEMA))
 
 
 def parse_messages(messages: DataFrame, keep: list[str] = MESSAGE_ID_COLUMNS) -> DataFrame:
-    """One typed record per message, carrying the message's coordinates."""
-    parsed = messages.select(*keep, parse_payload(decode_payload("value")).alias("data"))
+    """One typed record per message, carrying the message's coordinates.
+
+    The parsed struct passes through a one-element ``explode``: a filter on
+    the record's fields (such as the completeness test) then stays above the
+    parse, instead of being pushed below it with one re-parse of the text per
+    field it reads.
+    """
+    parsed = messages.select(*keep, F.explode(F.array(parse_payload(decode_payload("value")))).alias("data"))
     return parsed.select(*keep, *[F.col(f"data.{f}").alias(f) for f in RECORD_FIELDS])
 
 
@@ -85,7 +96,7 @@ def payload_quality(messages_df: DataFrame, keys: list[str] | None = None) -> Da
     """
     keys = keys if keys is not None else ["topic", "partition"]
     text = decode_payload("value")
-    obj = F.trim(text).rlike(r"(?s)^\{.*\}$")
+    obj = looks_like_object(text)
     typed = F.when(obj, F.from_json(text, RECORD_SCHEMA))
     raw = F.when(obj, F.from_json(text, _raw_schema()))
     df = messages_df.select(*keys, F.col("value").isNull().alias("null_payload"), typed.alias("t"), raw.alias("r"))

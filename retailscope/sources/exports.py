@@ -78,11 +78,11 @@ def split_export_lines(lines: DataFrame) -> DataFrame:
     """
     df = _with_headers(lines).withColumn("text", _text(F.col("line")))
     df = df.where((F.col("text") != "") & (F.col("text") != F.col("header")))
-    return df.select(
-        "file_name",
-        "line_no",
-        _split(F.col("text")).alias("fields"),
-        _split(F.col("header")).alias("names"),
+    # The one-element explode keeps later filters on typed fields above the
+    # split, so each line is split once however many fields a filter reads.
+    split = F.struct(_split(F.col("text")).alias("fields"), _split(F.col("header")).alias("names"))
+    return df.select("file_name", "line_no", F.explode(F.array(split)).alias("s")).select(
+        "file_name", "line_no", "s.fields", "s.names"
     )
 
 

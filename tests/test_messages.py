@@ -71,3 +71,16 @@ def test_payload_quality_counts(spark):
     df = df.withColumn("value", F.col("value").cast("binary"))
     r = messages.payload_quality(df).first()
     assert (r["messages"], r["null_payloads"], r["not_json_objects"], r["wrong_kind_messages"], r["complete_records"]) == (5, 1, 1, 1, 1)
+
+
+def test_publish_from_a_stream(spark, odd, scratch):
+    snap = customer_snapshot(spark, odd)
+    snap.write.parquet(f"{scratch}/in")
+    stream = spark.readStream.schema(snap.schema).parquet(f"{scratch}/in")
+    q = publish(encode_records(stream), f"{scratch}/topic", sink_format="text", checkpoint=f"{scratch}/cp")
+    q.processAllAvailable()
+    q.stop()
+    sent = spark.read.text(f"{scratch}/topic").select(F.col("value").cast("binary").alias("value"))
+    assert sorted(r["customer_id"] for r in messages.records_of(sent).collect()) == sorted(
+        r["customer_id"] for r in snap.collect()
+    )

@@ -102,3 +102,8 @@ def attach_scores(df: DataFrame, scores: DataFrame, key: list[str]) -> DataFrame
     key must identify a row on both sides (generated row ids do not).
     """
     return df.join(scores, key, "inner")
+
+
+def drop_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Removes columns, such as an identifier that must not become a feature."""
+    return df.drop(*columns)

@@ -55,18 +55,22 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_headers(lines: DataFrame) -> DataFrame:
-    """Attaches each file's header.  Files with the standard header need no
-    join; the few others are broadcast when their count is small, else joined
-    with a shuffle."""
+def _with_headers(lines: DataFrame) -> tuple[DataFrame, bool]:
+    """Attaches each file's header when some file has a non-standard one.
+
+    Files with the standard header need no join; the few others are
+    broadcast when their count is small, else joined with a shuffle.  The
+    flag says whether any such file exists.
+    """
     odd = file_headers(lines).where(F.col("header") != STANDARD_HEADER)
     n_odd = odd.count()
     if n_odd == 0:
-        return lines.withColumn("header", F.lit(STANDARD_HEADER))
+        return lines, False
     side = F.broadcast(odd) if n_odd <= HEADER_BROADCAST_LIMIT else odd
-    return lines.join(side, "file_name", "left").withColumn(
+    joined = lines.join(side, "file_name", "left").withColumn(
         "header", F.coalesce("header", F.lit(STANDARD_HEADER))
     )
+    return joined, True
 
 
 def split_export_lines(lines: DataFrame) -> DataFrame:
@@ -76,14 +80,17 @@ def split_export_lines(lines: DataFrame) -> DataFrame:
     carriage return is removed, is dropped; every other line is kept,
     repeats included.
     """
-    df = _with_headers(lines).withColumn("text", _text(F.col("line")))
-    df = df.where((F.col("text") != "") & (F.col("text") != F.col("header")))
+    df, per_file = _with_headers(lines)
+    header = F.col("header") if per_file else F.lit(STANDARD_HEADER)
+    df = df.withColumn("text", _text(F.col("line")))
+    df = df.where((F.col("text") != "") & (F.col("text") != header))
     # The one-element explode keeps later filters on typed fields above the
     # split, so each line is split once however many fields a filter reads.
-    split = F.struct(_split(F.col("text")).alias("fields"), _split(F.col("header")).alias("names"))
-    return df.select("file_name", "line_no", F.explode(F.array(split)).alias("s")).select(
-        "file_name", "line_no", "s.fields", "s.names"
-    )
+    carried = ["header"] if per_file else []
+    fenced = df.select("file_name", "line_no", *carried, F.explode(F.array(_split(F.col("text")))).alias("fields"))
+    # With only standard headers the names are a literal, so every field's
+    # position folds to a constant.
+    return fenced.select("file_name", "line_no", "fields", _split(header).alias("names"))
 
 
 def _field(name: str) -> Column:
@@ -93,34 +100,53 @@ def _field(name: str) -> Column:
     return F.when(value != "", value)
 
 
+def raw_export_fields(split: DataFrame) -> DataFrame:
+    """Each data line's unquoted field texts by record field (NULL when empty
+    or absent), with its field counts.
+
+    The texts pass another one-element explode, so each is extracted once
+    even where the typed value and a parse check both read it.
+    """
+    raw = F.struct(*[_field(f.name).alias(f.name) for f in RECORD_SCHEMA.fields])
+    return split.select(
+        "file_name",
+        "line_no",
+        F.size("fields").alias("field_count"),
+        F.size("names").alias("expected_count"),
+        F.explode(F.array(raw)).alias("raw"),
+    )
+
+
 def typed_export_rows(split: DataFrame) -> DataFrame:
     """One typed record per data line; empty, absent or unparseable fields are NULL."""
+    raw = raw_export_fields(split)
     cols = [
-        _typed(_field(f.name), f.dataType.simpleString()).alias(f.name) for f in RECORD_SCHEMA.fields
+        _typed(F.col(f"raw.{f.name}"), f.dataType.simpleString()).alias(f.name) for f in RECORD_SCHEMA.fields
     ]
-    return split.select("file_name", "line_no", *cols)
+    return raw.select("file_name", "line_no", *cols)
 
 
 def export_problems(split: DataFrame) -> DataFrame:
-    """Lines with a wrong field count or a value that does not parse as its type."""
-    bad_fields = F.filter(
-        F.array(
-            *[
-                F.when(
-                    _field(f.name).isNotNull() & _typed(_field(f.name), f.dataType.simpleString()).isNull(),
-                    F.lit(f.name),
-                )
-                for f in RECORD_SCHEMA.fields
-            ]
-        ),
-        lambda x: x.isNotNull(),
-    )
-    out = split.select(
+    """Lines with a wrong field count or a value that does not parse as its type.
+
+    ``unparseable_fields`` names the fields, in record order, whose text is
+    present but does not parse.
+    """
+    raw = raw_export_fields(split)
+    bad = [
+        F.when(
+            F.col(f"raw.{f.name}").isNotNull() & _typed(F.col(f"raw.{f.name}"), f.dataType.simpleString()).isNull(),
+            F.lit(f.name),
+        )
+        for f in RECORD_SCHEMA.fields
+    ]
+    names = F.concat_ws(",", *bad)
+    out = raw.select(
         "file_name",
         "line_no",
-        F.size("fields").alias("field_count"),
-        F.size("names").alias("expected_count"),
-        bad_fields.alias("unparseable_fields"),
+        "field_count",
+        "expected_count",
+        F.when(names == "", F.array().cast("array<string>")).otherwise(F.split(names, ",")).alias("unparseable_fields"),
     )
     return out.where(
         (F.col("field_count") != F.col("expected_count")) | (F.size("unparseable_fields") > 0)

@@ -11,7 +11,7 @@ from retailscope.plans.modelling import prepare
 
 
 def _fitted(spark: SparkSession, data_dir: str, job: str):
-    p = prepare(spark, data_dir, job)
+    p = prepare(spark, data_dir, job, save=False)
     train = clf.classifier_input(p.train)
     model = clf.fit_classifier(train)
     return p, model

@@ -50,13 +50,16 @@ class Prepared:
         return self.transformed.where(F.col("split") == split.TEST)
 
 
-def prepare(spark: SparkSession, data_dir: str, job: str, overwrite: bool = False) -> Prepared:
-    """Fits the preprocessing on the train rows only, saves it for serving and
-    transforms train and test rows."""
+def prepare(
+    spark: SparkSession, data_dir: str, job: str, overwrite: bool = False, save: bool = True
+) -> Prepared:
+    """Fits the preprocessing on the train rows only, saves it for serving
+    (unless ``save`` is false) and transforms train and test rows."""
     rows = split_records(spark, data_dir)
     model = features.fit_preprocessing(rows.where(F.col("split") == split.TRAIN))
     path = f"{run_dir(spark, job)}/preprocessing"
-    features.save_model(model, path, overwrite=overwrite)
+    if save:
+        features.save_model(model, path, overwrite=overwrite)
     return Prepared(rows, model, path, model.transform(rows))
 
 
@@ -66,19 +69,19 @@ def _feature_rows(p: Prepared) -> DataFrame:
 
 def index_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four categorical indexes of every complete record."""
-    p = prepare(spark, data_dir, "index_categoricals")
+    p = prepare(spark, data_dir, "index_categoricals", save=False)
     return p.transformed.select("customer_id", "split", *features.INDEXED)
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-feature vector of every complete record."""
-    p = prepare(spark, data_dir, "assemble_features")
+    p = prepare(spark, data_dir, "assemble_features", save=False)
     return _feature_rows(p).select("customer_id", "split", "features")
 
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten features divided by their train standard deviations."""
-    p = prepare(spark, data_dir, "scale_features")
+    p = prepare(spark, data_dir, "scale_features", save=False)
     return _feature_rows(p).select("customer_id", "split", "scaled_features")
 
 
@@ -98,7 +101,7 @@ def preprocessing_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """First two principal components of the scaled features, fitted on train."""
-    p = prepare(spark, data_dir, "pca_projection")
+    p = prepare(spark, data_dir, "pca_projection", save=False)
     model = projection.fit_projection(p.train)
     return projection.project(model, p.transformed).select("customer_id", "split", "pc1", "pc2")
 

@@ -18,15 +18,22 @@ def subscribe(
     topic: str,
     bootstrap_servers: str,
     starting_offsets: str = "earliest",
+    max_offsets_per_trigger: int | None = None,
     options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Streaming DataFrame over one Kafka topic (needs the Kafka connector)."""
+    """Streaming DataFrame over one Kafka topic (needs the Kafka connector).
+
+    ``max_offsets_per_trigger`` bounds a micro-batch, so catching up after a
+    long stop runs as several batches instead of one huge one.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
     )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load()

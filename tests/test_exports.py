@@ -104,3 +104,26 @@ def test_whole_table_against_brute_force(spark, odd):
     for k, rec in want.items():
         for name, value in rec.items():
             assert same(got[k][name], value), (k, name, got[k][name], value)
+
+
+def test_random_quoted_fields_match_csv_module(spark):
+    import io
+    import random
+
+    rng = random.Random(5)
+    alphabet = ['a', 'Z', ' ', ',', '"', 'é', 'å', '7', '.', '-']
+    lines = [("f.csv", 1, HEADER)]
+    for i in range(2, 400):
+        row = [str(i)] + ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6))) for _ in range(10)]
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(row)
+        lines.append(("f.csv", i, buf.getvalue()))
+    df = spark.createDataFrame(lines, "file_name string, line_no int, line string")
+    split = exports.split_export_lines(df)
+    got = {r["line_no"]: r["fields"] for r in split.collect()}
+    for _, n, text in lines[1:]:
+        want = next(csv.reader([text]))
+        raw = got[n]
+        assert len(raw) == len(want), (text, raw)
+        unquoted = [f[1:-1].replace('""', '"') if len(f) >= 2 and f[0] == '"' and f[-1] == '"' else f for f in raw]
+        assert unquoted == want, (text, unquoted, want)

@@ -66,3 +66,35 @@ def test_approx_quartiles_within_rank_error(spark, odd):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == out[key][col]]
             assert any(abs(r - target) <= 0.01 * n for r in ranks), (key, col)
+
+
+STREAM_CASES = [
+    (streams.stream_customer_segments, streams.MESSAGE_SEGMENTS_SQL),
+    (streams.stream_city_segments, streams.MESSAGE_CITY_SEGMENTS_SQL),
+    (streams.stream_at_risk, streams.MESSAGE_AT_RISK_SQL),
+    (streams.console_at_risk_stream, streams.MESSAGE_AT_RISK_SQL),
+    (streams.report_spend_by_membership_age, streams.MESSAGE_SPEND_BY_MEMBERSHIP_AGE_SQL),
+    (streams.report_items_by_city, streams.MESSAGE_ITEMS_BY_CITY_SQL),
+    (streams.report_at_risk_points, streams.MESSAGE_AT_RISK_POINTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
+def test_stream_jobs_match_sql(spark, odd, job, sql):
+    assert_same_rows(job(spark, odd), odd, sql)
+
+
+def test_dashboard_views_cover_the_three_reports(spark, sf001):
+    views = streams.dashboard_refresh(spark, sf001)
+    counts = {r["view"]: r["count"] for r in views.groupBy("view").count().collect()}
+    assert counts["spend_by_membership_age"] == streams.report_spend_by_membership_age(spark, sf001).count()
+    assert counts["items_by_city"] == streams.report_items_by_city(spark, sf001).count()
+    assert counts["at_risk_points"] == streams.report_at_risk_points(spark, sf001).count()
+
+
+def test_load_customer_exports_stores_every_data_line(spark, odd):
+    from retailscope.plans import exports
+
+    stored = exports.load_customer_exports(spark, odd)
+    assert stored.count() == exports.export_rows(spark, odd).count()
+    assert stored.select("file_name", "line_no").distinct().count() == stored.count()

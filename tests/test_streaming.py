@@ -177,3 +177,24 @@ def test_only_incomplete_messages_give_no_alerts(spark, odd, scratch):
                                "topic string, partition int, offset long, value string")
     df = df.withColumn("value", F.col("value").cast("binary"))
     assert scoring.anomaly_alerts(messages.parse_messages(df), p.model, forest).count() == 0
+
+
+def test_feature_stream_restart_neither_loses_nor_repeats(spark, odd, scratch):
+    from retailscope.plans.modelling import prepare
+    from retailscope.streaming import scoring
+
+    p = prepare(spark, odd, "test_feature_restart")
+    staged = write_message_files(spark, odd, f"{scratch}/staged", 3)
+    source = f"{scratch}/source"
+    os.makedirs(source)
+    out, cp = f"{scratch}/features", f"{scratch}/cp"
+    for batch in (staged[:1], staged[1:]):
+        for path in batch:
+            os.rename(path, f"{source}/{os.path.basename(path)}")
+        parsed = messages.parse_messages(messages.stored_messages_stream(spark, source, 1))
+        q = scoring.start_file_sink(scoring.stream_features(parsed, p.model), "features", out, cp, {"availableNow": True})
+        q.awaitTermination()
+    got = spark.read.parquet(out)
+    want = scoring.stream_features(messages.parse_messages(read_table(spark, odd, "behavior_messages")), p.model)
+    key = ["topic", "partition", "offset"]
+    assert got.count() == want.count() == got.select(*key).distinct().count()

@@ -93,11 +93,18 @@ def start_at_risk_query(record_stream, collection, checkpoint, trigger=None, **s
 
 
 def print_batch(batch: DataFrame, batch_id: int) -> None:
-    """Prints a whole micro-batch, values untruncated."""
+    """Prints a whole micro-batch, values untruncated, one row per line.
+
+    Rows reach the driver one partition at a time, so a large batch never
+    has to fit in driver memory at once.
+    """
     n = batch.count()
-    if n:
-        print(f"-- batch {batch_id}: {n} rows")
-        batch.show(n, truncate=False)
+    if not n:
+        return
+    print(f"-- batch {batch_id}: {n} rows")
+    print(" | ".join(batch.columns))
+    for row in batch.toLocalIterator(prefetchPartitions=False):
+        print(" | ".join("NULL" if v is None else str(v) for v in row))
 
 
 def start_console_query(
@@ -129,13 +136,19 @@ def start_console_query(
     return _trigger(w, trigger).start()
 
 
-def run_until_any_ends(spark, queries: list[StreamingQuery]) -> list[StreamingQuery]:
-    """Blocks until one query ends, then waits for the others (a bounded
-    trigger ends them all); a failure in any query is raised."""
+def run_until_any_ends(spark, queries: list[StreamingQuery], stop_others: bool = False) -> list[StreamingQuery]:
+    """Blocks until one query ends; a failure in it is raised.
+
+    A service (``stop_others=True``) then stops the rest, as one process
+    ending all its queries would.  A bounded run (``availableNow``) waits for
+    the rest to finish their own input.
+    """
     if not queries:
         return queries
     spark.streams.awaitAnyTermination()
     for q in queries:
+        if stop_others and q.isActive:
+            q.stop()
         q.awaitTermination()
     spark.streams.resetTerminated()
     return queries

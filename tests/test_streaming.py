@@ -198,3 +198,13 @@ def test_feature_stream_restart_neither_loses_nor_repeats(spark, odd, scratch):
     want = scoring.stream_features(messages.parse_messages(read_table(spark, odd, "behavior_messages")), p.model)
     key = ["topic", "partition", "offset"]
     assert got.count() == want.count() == got.select(*key).distinct().count()
+
+
+def test_service_stops_the_rest_when_one_ends(spark, odd, scratch):
+    write_message_files(spark, odd, f"{scratch}/source", 2)
+    bounded = messages.records_of(messages.stored_messages_stream(spark, f"{scratch}/source", 1))
+    endless = messages.records_of(messages.stored_messages_stream(spark, f"{scratch}/source", 1))
+    first = sq.start_at_risk_query(bounded, f"{scratch}/a", f"{scratch}/cp_a", {"availableNow": True})
+    second = sq.start_city_query(endless, f"{scratch}/c", f"{scratch}/cp_c", {"processingTime": "1 second"})
+    sq.run_until_any_ends(spark, [first, second], stop_others=True)
+    assert not first.isActive and not second.isActive

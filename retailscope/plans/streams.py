@@ -177,6 +177,24 @@ def collection_history_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_changelog(spark, data_dir)
 
 
+def daily_city_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages, mean spend and items per city and day of creation, kept by a
+    windowed stream aggregate with a watermark; the latest row per day and city."""
+    root = run_dir(spark, "daily_city_activity")
+    parsed = messages.parse_messages(message_stream(spark, data_dir), keep=["timestamp"])
+    collection = f"{root}/collections/daily_city_activity"
+    q = sq.start_activity_query(parsed, collection, f"{root}/checkpoints/daily_city_activity", UNTIL_CAUGHT_UP)
+    q.awaitTermination()
+    hist = collections.read_history(spark, collection, sq.ACTIVITY_COLLECTION_SCHEMA)
+    return collections.latest_per_key(hist, ["day", "city"])
+
+
+def resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Producer resends per topic partition: messages whose payload repeats an
+    earlier message's payload exactly, found by a digest of the payload."""
+    return messages.resent_copies(read_table(spark, data_dir, MESSAGES))
+
+
 def spend_by_membership_age(latest_segments: DataFrame) -> DataFrame:
     return segments.weighted_spend_by(latest_segments, ["membership_type", "age_group"])
 
@@ -306,6 +324,13 @@ SELECT city, CAST(sum(items_purchased) AS BIGINT) AS total_items_purchased
 FROM ({PARSED_MESSAGES_SQL}) GROUP BY city
 """
 
+MESSAGE_DAILY_CITY_ACTIVITY_SQL = f"""
+SELECT date_trunc('day', timezone('UTC', m."timestamp")) AS day, p.city, count(*) AS messages,
+       avg(p.total_spend) AS avg_total_spend, CAST(sum(p.items_purchased) AS BIGINT) AS total_items_purchased
+FROM behavior_messages m JOIN ({PARSED_MESSAGES_SQL}) p USING (topic, "partition", "offset")
+GROUP BY ALL
+"""
+
 MESSAGE_AT_RISK_POINTS_SQL = f"""
 SELECT customer_id, city, total_spend, days_since_last_purchase
 FROM ({PARSED_MESSAGES_SQL})

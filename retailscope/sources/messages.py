@@ -124,3 +124,24 @@ def payload_quality(messages_df: DataFrame, keys: list[str] | None = None) -> Da
         F.count_if(F.col("t").isNotNull() & wrong).alias("wrong_kind_messages"),
         F.count_if(F.col("t").isNotNull() & complete).alias("complete_records"),
     )
+
+
+def resent_copies(messages_df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Per group: messages, distinct non-null payloads and resent copies.
+
+    Payloads are compared by a SHA-256 digest, so the shuffle moves 32 bytes
+    per message rather than the payload, and a partial aggregate per digest
+    combines the copies before the shuffle.
+    """
+    keys = keys if keys is not None else ["topic", "partition"]
+    digest = F.sha2(F.col("value"), 256)
+    per_payload = (
+        messages_df.where(F.col("value").isNotNull())
+        .groupBy(*keys, digest.alias("digest"))
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
+    return per_payload.groupBy(*keys).agg(
+        F.sum("copies").alias("messages_with_payload"),
+        F.count(F.lit(1)).alias("distinct_payloads"),
+        F.sum(F.col("copies") - 1).alias("resent_copies"),
+    )

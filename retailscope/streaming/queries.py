@@ -170,3 +170,44 @@ def start_console_sink(df: DataFrame, checkpoint: str, output_mode: str = "appen
 def print_frame(df: DataFrame, rows: int = 2**31 - 1) -> None:
     """Prints a bounded frame (one batch of anomalies, a report) untruncated."""
     df.write.format("console").option("truncate", "false").option("numRows", str(rows)).save()
+
+
+# Messages may be created up to two days before the ones around them; a
+# three-day watermark keeps all of them while letting old windows' state go.
+LATE_ARRIVAL_ALLOWANCE = "3 days"
+
+ACTIVITY_COLLECTION_SCHEMA = T.StructType(
+    [
+        T.StructField("day", T.TimestampType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("messages", T.LongType()),
+        T.StructField("avg_total_spend", T.DoubleType()),
+        T.StructField("total_items_purchased", T.LongType()),
+    ]
+)
+
+
+def daily_city_activity(parsed_stream: DataFrame, lateness: str = LATE_ARRIVAL_ALLOWANCE) -> DataFrame:
+    """Messages, mean spend and items per city and UTC day of creation.
+
+    Event time is the message timestamp.  The watermark lets Spark drop the
+    state of days that can no longer change, so state stays bounded however
+    long the stream runs.
+    """
+    from pyspark.sql import functions as F
+
+    windowed = parsed_stream.withWatermark("timestamp", lateness).groupBy(
+        F.window("timestamp", "1 day").alias("w"), "city"
+    )
+    out = windowed.agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.avg("total_spend").alias("avg_total_spend"),
+        F.sum(F.col("items_purchased").cast("bigint")).alias("total_items_purchased"),
+    )
+    return out.select(F.col("w.start").alias("day"), "city", "messages", "avg_total_spend", "total_items_purchased")
+
+
+def start_activity_query(parsed_stream, collection, checkpoint, trigger=None, **sink) -> StreamingQuery:
+    return start_into_collection(
+        daily_city_activity(parsed_stream), "daily_city_activity", collection, checkpoint, "update", trigger, **sink
+    )

@@ -76,6 +76,7 @@ STREAM_CASES = [
     (streams.report_spend_by_membership_age, streams.MESSAGE_SPEND_BY_MEMBERSHIP_AGE_SQL),
     (streams.report_items_by_city, streams.MESSAGE_ITEMS_BY_CITY_SQL),
     (streams.report_at_risk_points, streams.MESSAGE_AT_RISK_POINTS_SQL),
+    (streams.daily_city_activity, streams.MESSAGE_DAILY_CITY_ACTIVITY_SQL),
 ]
 
 
@@ -98,3 +99,21 @@ def test_load_customer_exports_stores_every_data_line(spark, odd):
     stored = exports.load_customer_exports(spark, odd)
     assert stored.count() == exports.export_rows(spark, odd).count()
     assert stored.select("file_name", "line_no").distinct().count() == stored.count()
+
+
+def test_resent_messages_against_python(spark, odd):
+    from collections import Counter
+
+    from retailscope.sources.tables import read_table
+
+    rows = read_table(spark, odd, "behavior_messages").select("topic", "partition", "value").collect()
+    per = {}
+    for r in rows:
+        if r["value"] is not None:
+            per.setdefault((r["topic"], r["partition"]), Counter())[bytes(r["value"])] += 1
+    got = {(r["topic"], r["partition"]): r for r in streams.resent_messages(spark, odd).collect()}
+    assert set(got) == set(per)
+    for k, c in per.items():
+        assert got[k]["messages_with_payload"] == sum(c.values())
+        assert got[k]["distinct_payloads"] == len(c)
+        assert got[k]["resent_copies"] == sum(v - 1 for v in c.values())

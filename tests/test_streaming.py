@@ -208,3 +208,30 @@ def test_service_stops_the_rest_when_one_ends(spark, odd, scratch):
     second = sq.start_city_query(endless, f"{scratch}/c", f"{scratch}/cp_c", {"processingTime": "1 second"})
     sq.run_until_any_ends(spark, [first, second], stop_others=True)
     assert not first.isActive and not second.isActive
+
+
+def test_late_messages_within_allowance_still_count(spark, scratch):
+    import datetime as dt
+
+    from retailscope.schema import MESSAGE_SCHEMA
+
+    def message(offset, day, hour, city):
+        # Made-up message for the test.
+        body = '{"customer_id": %d, "city": "%s", "total_spend": 10.0, "items_purchased": 1}' % (offset, city)
+        return (None, bytearray(body.encode()), "t", 0, offset, dt.datetime(2026, 10, day, hour), 0)
+
+    source = f"{scratch}/source"
+    os.makedirs(source)
+    batches = [
+        [message(1, 10, 12, "A"), message(2, 10, 13, "A")],
+        [message(3, 8, 9, "A"), message(4, 11, 1, "B")],
+    ]
+    for i, rows in enumerate(batches):
+        stage_file(spark.createDataFrame(rows, MESSAGE_SCHEMA), f"{source}/b{i}.parquet")
+        time.sleep(0.05)
+    parsed = messages.parse_messages(messages.stored_messages_stream(spark, source, 1), keep=["timestamp"])
+    q = sq.start_activity_query(parsed, f"{scratch}/activity", f"{scratch}/cp", {"availableNow": True})
+    q.awaitTermination()
+    hist = collections.read_history(spark, f"{scratch}/activity", sq.ACTIVITY_COLLECTION_SCHEMA)
+    latest = {(r["day"].day, r["city"]): r["messages"] for r in collections.latest_per_key(hist, ["day", "city"]).collect()}
+    assert latest == {(10, "A"): 2, (8, "A"): 1, (11, "B"): 1}

@@ -45,7 +45,9 @@ def write_batch(
         # replayed batch replace its own documents instead of adding copies.
         keyed = batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
         keyed = keyed.withColumn("_id", F.sha2(F.to_json(F.struct(*keyed.columns)), 256))
-        keyed.write.format(sink_format).mode("append").options(**(options or {})).save()
+        opts = {"operationType": "replace", "upsertDocument": "true", "idFieldList": "_id"}
+        opts.update(options or {})
+        keyed.write.format(sink_format).mode("append").options(**opts).save()
     finally:
         batch.unpersist()
 
@@ -59,9 +61,21 @@ def collection_writer(collection: str, sink_format: str = "parquet", options: di
     return store
 
 
-def read_history(spark: SparkSession, collection: str, schema: T.StructType) -> DataFrame:
-    """Every stored row with its batch id; empty when nothing was stored."""
+def read_history(
+    spark: SparkSession,
+    collection: str,
+    schema: T.StructType,
+    sink_format: str = "parquet",
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Every stored row with its batch id; empty when nothing was stored.
+
+    For a document store, ``collection`` is unused and ``options`` name the
+    database and collection; the documents' ``_id`` is left out.
+    """
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_ID, T.LongType(), True)])
+    if sink_format != "parquet":
+        return spark.read.format(sink_format).options(**(options or {})).schema(full).load()
     if not path_exists(spark, collection):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(collection)

@@ -71,21 +71,28 @@ def parse_payload(text: Column) -> Column:
     return F.when(looks_like_object(text), F.from_json(text, RECORD_SCHEMA))
 
 
-def parse_messages(messages: DataFrame, keep: list[str] = MESSAGE_ID_COLUMNS) -> DataFrame:
+def parse_messages(
+    messages: DataFrame, keep: list[str] = MESSAGE_ID_COLUMNS, drop_malformed: bool = False
+) -> DataFrame:
     """One typed record per message, carrying the message's coordinates.
 
+    A null or malformed payload gives a record of NULLs, which still counts
+    in the aggregates; ``drop_malformed=True`` leaves such messages out.
+
     The parsed struct passes through a one-element ``explode``: a filter on
     the record's fields (such as the completeness test) then stays above the
     parse, instead of being pushed below it with one re-parse of the text per
     field it reads.
     """
     parsed = messages.select(*keep, F.explode(F.array(parse_payload(decode_payload("value")))).alias("data"))
+    if drop_malformed:
+        parsed = parsed.where(F.col("data").isNotNull())
     return parsed.select(*keep, *[F.col(f"data.{f}").alias(f) for f in RECORD_FIELDS])
 
 
-def records_of(messages: DataFrame) -> DataFrame:
+def records_of(messages: DataFrame, drop_malformed: bool = False) -> DataFrame:
     """Just the 11 record fields of every message."""
-    return parse_messages(messages, keep=[])
+    return parse_messages(messages, keep=[], drop_malformed=drop_malformed)
 
 
 def _raw_schema():

@@ -84,3 +84,12 @@ def test_publish_from_a_stream(spark, odd, scratch):
     assert sorted(r["customer_id"] for r in messages.records_of(sent).collect()) == sorted(
         r["customer_id"] for r in snap.collect()
     )
+
+
+def test_malformed_messages_can_be_dropped(spark):
+    # Made-up payloads for the test.
+    df = spark.createDataFrame([(0, "ping"), (1, '{"customer_id": 4}'), (2, None)], "offset long, value string")
+    df = df.withColumn("value", F.col("value").cast("binary"))
+    kept = messages.parse_messages(df, keep=["offset"], drop_malformed=True).collect()
+    assert [r["offset"] for r in kept] == [1]
+    assert messages.parse_messages(df, keep=["offset"]).count() == 3

@@ -45,3 +45,58 @@ def export_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """At-risk lines of the exports, with file and line number."""
     return records.at_risk_customers(export_rows(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the jobs above, with the same field pattern.
+_FIELD_PATTERN_SQL = exports.FIELD_PATTERN.replace("'", "''")
+
+
+def _unquoted_sql(x: str) -> str:
+    return (
+        f"NULLIF(CASE WHEN {x} LIKE '\"%' THEN replace(substr({x}, 2, length({x}) - "
+        f"CASE WHEN length({x}) >= 2 AND {x} LIKE '%\"' THEN 2 ELSE 1 END), '\"\"', '\"') ELSE {x} END, '')"
+    )
+
+
+def _typed_sql(name: str, dtype: str) -> str:
+    v = _unquoted_sql(f"fields[list_position(names, '{name}')]")
+    if dtype in ("BIGINT", "INTEGER"):
+        return f"CASE WHEN regexp_matches(trim({v}), '^[+-]?[0-9]+$') THEN TRY_CAST(trim({v}) AS {dtype}) END AS {name}"
+    if dtype == "DOUBLE":
+        return f"TRY_CAST({v} AS DOUBLE) AS {name}"
+    if dtype == "BOOLEAN":
+        return f"CASE lower({v}) WHEN 'true' THEN true WHEN 'false' THEN false END AS {name}"
+    return f"{v} AS {name}"
+
+
+_EXPORT_TYPES = [
+    ("customer_id", "BIGINT"), ("gender", "VARCHAR"), ("age", "INTEGER"), ("city", "VARCHAR"),
+    ("membership_type", "VARCHAR"), ("total_spend", "DOUBLE"), ("items_purchased", "INTEGER"),
+    ("average_rating", "DOUBLE"), ("discount_applied", "BOOLEAN"),
+    ("days_since_last_purchase", "INTEGER"), ("satisfaction_level", "VARCHAR"),
+]
+
+CUSTOMER_EXPORT_ROWS_SQL = f"""
+WITH l AS (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS text FROM export_lines),
+h AS (SELECT file_name, arg_min(text, line_no) AS header FROM l WHERE text <> '' GROUP BY file_name),
+d AS (
+  SELECT l.file_name, l.line_no,
+         regexp_extract_all(',' || l.text, '{_FIELD_PATTERN_SQL}', 1) AS fields,
+         regexp_extract_all(',' || h.header, '{_FIELD_PATTERN_SQL}', 1) AS names
+  FROM l JOIN h USING (file_name) WHERE l.text <> '' AND l.text <> h.header
+)
+SELECT file_name, line_no, {", ".join(_typed_sql(n, t) for n, t in _EXPORT_TYPES)} FROM d
+"""
+
+EXPORT_SEGMENTS_SQL = f"""
+SELECT membership_type,
+       CASE WHEN age < 35 THEN 'Under 35' WHEN age >= 35 AND age <= 50 THEN 'Between 35-50' ELSE 'Over 50' END
+         AS age_group,
+       city, avg(total_spend) AS avg_total_spend, CAST(sum(items_purchased) AS BIGINT) AS total_items_purchased
+FROM ({CUSTOMER_EXPORT_ROWS_SQL}) GROUP BY ALL
+"""
+
+EXPORT_AT_RISK_SQL = f"""
+SELECT * FROM ({CUSTOMER_EXPORT_ROWS_SQL})
+WHERE days_since_last_purchase > 30 AND satisfaction_level = 'Unsatisfied'
+"""

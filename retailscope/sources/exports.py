@@ -1,7 +1,7 @@
 """Raw CSV export files, stored one physical line per row, to typed records.
 
 Each file's header names its fields, so a file may order them differently.
-Lines are split with a quote-aware regular expression and each field is cast
+Lines are split by a field pattern matched left to right and each field is cast
 with ``try_cast``-style rules, all inside whole-stage codegen; no Python runs.
 """
 
@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from retailscope.schema import RECORD_FIELDS, RECORD_SCHEMA
 
-# Field separator: a comma outside double quotes.
-_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field after its leading comma: a quoted field (a doubled quote inside
+# stands for one), a quoted field left open to the end of the line, or an
+# unquoted field.  Matching left to right splits at commas outside quotes.
+FIELD_PATTERN = r',("(?:[^"]|"")*"|"(?:[^"]|"")*$|(?:[^,"][^,]*)?)'
 
 STANDARD_HEADER = ",".join(RECORD_FIELDS)
 
@@ -26,13 +28,15 @@ def _text(line: Column) -> Column:
 
 
 def _split(text: Column) -> Column:
-    return F.split(text, _SPLIT_OUTSIDE_QUOTES, -1)
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
 
 
 def _unquote(raw: Column) -> Column:
-    quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
-    inner = raw.substr(F.lit(2), F.length(raw) - 2)
-    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(raw)
+    """Removes the quotes around a field (only the opening one if it was left
+    open) and turns each doubled quote inside into one."""
+    closed = raw.endswith('"') & (F.length(raw) >= 2)
+    inner = raw.substr(F.lit(2), F.length(raw) - F.when(closed, 2).otherwise(1))
+    return F.when(raw.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(raw)
 
 
 def _typed(v: Column, dtype: str) -> Column:

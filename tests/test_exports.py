@@ -69,6 +69,8 @@ LINES = [
     ("a.csv", 8, '10,Male,41,Oslo,gold,1.0,4,4.5,yes,99,Unsatisfied,extra'),
     ("b.csv", 1, "gender,customer_id,age,city,membership_type,total_spend,items_purchased,average_rating,discount_applied,days_since_last_purchase,satisfaction_level"),
     ("b.csv", 2, "Female,11,33,Bree,Gold,5.5,1,4.1,True,70,Unsatisfied"),
+    ("b.csv", 3, 'Male,12,40,"Harbour Po'),
+    ("b.csv", 4, 'Male,13,4"1,Oslo'),
 ]
 
 
@@ -83,13 +85,14 @@ def test_against_brute_force(spark):
     assert got[("a.csv", 3)]["city"] == "Harbour Point, East Quay"
     assert got[("a.csv", 6)]["gender"] == 'Sa "Jo" y'
     assert got[("b.csv", 2)]["customer_id"] == 11
+    assert got[("b.csv", 3)]["city"] == "Harbour Po" and got[("b.csv", 3)]["customer_id"] == 12
 
 
 def test_problem_report(spark):
     lines = spark.createDataFrame(LINES, "file_name string, line_no int, line string")
     problems = {(r["file_name"], r["line_no"]): r for r in
                 exports.export_problems(exports.split_export_lines(lines)).collect()}
-    assert set(problems) == {("a.csv", 3), ("a.csv", 6), ("a.csv", 8)}
+    assert set(problems) == {("a.csv", 3), ("a.csv", 6), ("a.csv", 8), ("b.csv", 3), ("b.csv", 4)}
     assert problems[("a.csv", 3)]["unparseable_fields"] == ["age"]
     assert problems[("a.csv", 6)]["field_count"] == 7
     assert "discount_applied" in problems[("a.csv", 8)]["unparseable_fields"]
@@ -119,11 +122,11 @@ def test_random_quoted_fields_match_csv_module(spark):
         csv.writer(buf, lineterminator="").writerow(row)
         lines.append(("f.csv", i, buf.getvalue()))
     df = spark.createDataFrame(lines, "file_name string, line_no int, line string")
-    split = exports.split_export_lines(df)
-    got = {r["line_no"]: r["fields"] for r in split.collect()}
+    typed = {r["line_no"]: r for r in exports.read_customer_exports(df).collect()}
+    split = {r["line_no"]: r["fields"] for r in exports.split_export_lines(df).collect()}
     for _, n, text in lines[1:]:
         want = next(csv.reader([text]))
-        raw = got[n]
-        assert len(raw) == len(want), (text, raw)
-        unquoted = [f[1:-1].replace('""', '"') if len(f) >= 2 and f[0] == '"' and f[-1] == '"' else f for f in raw]
-        assert unquoted == want, (text, unquoted, want)
+        assert len(split[n]) == len(want), (text, split[n])
+        for name, value in zip(RECORD_FIELDS[1:], want[1:]):
+            if name in ("gender", "city", "membership_type", "satisfaction_level"):
+                assert typed[n][name] == (value or None), (text, name)

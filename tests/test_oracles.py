@@ -2,7 +2,7 @@
 
 import pytest
 
-from retailscope.plans import clustering, modelling, profiling, segment_reports, streams
+from retailscope.plans import clustering, exports, modelling, profiling, segment_reports, streams
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -30,6 +30,9 @@ CASES = [
     (modelling.preprocessing_save_load, modelling.FEATURE_PREPROCESSING_SQL),
     (clustering.cluster_feature_scaling, clustering.CLUSTER_FEATURE_SCALING_SQL),
     (streams.parse_messages, streams.PARSED_MESSAGES_SQL),
+    (exports.load_customer_exports, exports.CUSTOMER_EXPORT_ROWS_SQL),
+    (exports.export_segments, exports.EXPORT_SEGMENTS_SQL),
+    (exports.export_at_risk, exports.EXPORT_AT_RISK_SQL),
 ]
 
 
@@ -94,8 +97,6 @@ def test_dashboard_views_cover_the_three_reports(spark, sf001):
 
 
 def test_load_customer_exports_stores_every_data_line(spark, odd):
-    from retailscope.plans import exports
-
     stored = exports.load_customer_exports(spark, odd)
     assert stored.count() == exports.export_rows(spark, odd).count()
     assert stored.select("file_name", "line_no").distinct().count() == stored.count()

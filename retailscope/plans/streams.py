@@ -336,3 +336,52 @@ SELECT customer_id, city, total_spend, days_since_last_purchase
 FROM ({PARSED_MESSAGES_SQL})
 WHERE days_since_last_purchase > 30 AND satisfaction_level = 'Unsatisfied'
 """
+
+_OBJECT_SQL = "CASE WHEN json_valid(t) AND json_type(CAST(t AS JSON)) = 'OBJECT' THEN CAST(t AS JSON) END"
+
+
+def _wrong_kind_sql(name: str, dtype: str) -> str:
+    typed = _json_field(name, dtype).rsplit(" AS ", 1)[0]
+    kind = f"json_type(j, '$.\"{name}\"')"
+    return f"({kind} IS NOT NULL AND {kind} <> 'NULL' AND ({typed}) IS NULL)"
+
+
+def _complete_sql() -> str:
+    parts = []
+    for n, t in _RECORD_TYPES[1:]:
+        v = _json_field(n, t).rsplit(" AS ", 1)[0]
+        parts.append(f"({v}) IS NOT NULL" + (f" AND NOT isnan({v})" if t == "DOUBLE" else ""))
+    return " AND ".join(parts)
+
+
+MESSAGE_QUALITY_SQL = f"""
+SELECT topic, "partition", count(*) AS messages,
+       count(*) FILTER (WHERE value IS NULL) AS null_payloads,
+       count(*) FILTER (WHERE value IS NOT NULL AND j IS NULL) AS not_json_objects,
+       count(*) FILTER (WHERE j IS NOT NULL AND ({" OR ".join(_wrong_kind_sql(n, t) for n, t in _RECORD_TYPES)})) AS wrong_kind_messages,
+       count(*) FILTER (WHERE j IS NOT NULL AND {_complete_sql()}) AS complete_records
+FROM (SELECT topic, "partition", value, {_OBJECT_SQL} AS j
+      FROM (SELECT topic, "partition", value, decode(value) AS t FROM behavior_messages))
+GROUP BY topic, "partition"
+"""
+
+RESENT_MESSAGES_SQL = """
+SELECT topic, "partition", CAST(sum(copies) AS BIGINT) AS messages_with_payload,
+       count(*) AS distinct_payloads, CAST(sum(copies - 1) AS BIGINT) AS resent_copies
+FROM (SELECT topic, "partition", value, count(*) AS copies FROM behavior_messages
+      WHERE value IS NOT NULL GROUP BY topic, "partition", value)
+GROUP BY topic, "partition"
+"""
+
+DASHBOARD_VIEWS_SQL = f"""
+SELECT 'spend_by_membership_age' AS view, membership_type, age_group, NULL::VARCHAR AS city,
+       NULL::BIGINT AS customer_id, avg_total_spend, NULL::BIGINT AS total_items_purchased,
+       NULL::DOUBLE AS total_spend, NULL::INTEGER AS days_since_last_purchase
+FROM ({MESSAGE_SPEND_BY_MEMBERSHIP_AGE_SQL})
+UNION ALL
+SELECT 'items_by_city', NULL, NULL, city, NULL, NULL, total_items_purchased, NULL, NULL
+FROM ({MESSAGE_ITEMS_BY_CITY_SQL})
+UNION ALL
+SELECT 'at_risk_points', NULL, NULL, city, customer_id, NULL, NULL, total_spend, days_since_last_purchase
+FROM ({MESSAGE_AT_RISK_POINTS_SQL})
+"""

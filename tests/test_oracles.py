@@ -33,6 +33,8 @@ CASES = [
     (exports.load_customer_exports, exports.CUSTOMER_EXPORT_ROWS_SQL),
     (exports.export_segments, exports.EXPORT_SEGMENTS_SQL),
     (exports.export_at_risk, exports.EXPORT_AT_RISK_SQL),
+    (streams.message_quality, streams.MESSAGE_QUALITY_SQL),
+    (streams.resent_messages, streams.RESENT_MESSAGES_SQL),
 ]
 
 
@@ -80,6 +82,7 @@ STREAM_CASES = [
     (streams.report_items_by_city, streams.MESSAGE_ITEMS_BY_CITY_SQL),
     (streams.report_at_risk_points, streams.MESSAGE_AT_RISK_POINTS_SQL),
     (streams.daily_city_activity, streams.MESSAGE_DAILY_CITY_ACTIVITY_SQL),
+    (streams.dashboard_refresh, streams.DASHBOARD_VIEWS_SQL),
 ]
 
 

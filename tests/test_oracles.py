@@ -2,7 +2,7 @@
 
 import pytest
 
-from retailscope.plans import clustering, exports, modelling, profiling, segment_reports, streams
+from retailscope.plans import anomalies, clustering, exports, modelling, profiling, segment_reports, streams
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -83,6 +83,7 @@ STREAM_CASES = [
     (streams.report_at_risk_points, streams.MESSAGE_AT_RISK_POINTS_SQL),
     (streams.daily_city_activity, streams.MESSAGE_DAILY_CITY_ACTIVITY_SQL),
     (streams.dashboard_refresh, streams.DASHBOARD_VIEWS_SQL),
+    (anomalies.stream_features, anomalies.STREAM_FEATURES_SQL),
 ]
 
 

@@ -97,27 +97,32 @@ def split_export_lines(lines: DataFrame) -> DataFrame:
     return fenced.select("file_name", "line_no", "fields", _split(header).alias("names"))
 
 
-def _field(name: str) -> Column:
+def _raw(name: str) -> Column:
+    """The text at the header position of ``name``; NULL when the line is short."""
     pos = F.array_position(F.col("names"), name).cast("int")
-    raw = F.when((pos > 0) & (pos <= F.size("fields")), F.element_at("fields", pos))
-    value = _unquote(raw)
-    return F.when(value != "", value)
+    return F.when((pos > 0) & (pos <= F.size("fields")), F.element_at("fields", pos))
 
 
 def raw_export_fields(split: DataFrame) -> DataFrame:
     """Each data line's unquoted field texts by record field (NULL when empty
     or absent), with its field counts.
 
-    The texts pass another one-element explode, so each is extracted once
-    even where the typed value and a parse check both read it.
+    Extraction and unquoting are separate steps, each behind a one-element
+    explode, so every step's expressions read plain columns: the generated
+    code stays small and each text is extracted once, even where the typed
+    value and a parse check both read it.
     """
-    raw = F.struct(*[_field(f.name).alias(f.name) for f in RECORD_SCHEMA.fields])
-    return split.select(
+    names = [f.name for f in RECORD_SCHEMA.fields]
+    located = split.select(
         "file_name",
         "line_no",
         F.size("fields").alias("field_count"),
         F.size("names").alias("expected_count"),
-        F.explode(F.array(raw)).alias("raw"),
+        F.explode(F.array(F.struct(*[_raw(n).alias(n) for n in names]))).alias("located"),
+    )
+    cleaned = F.struct(*[F.nullif(_unquote(F.col(f"located.{n}")), F.lit("")).alias(n) for n in names])
+    return located.select(
+        "file_name", "line_no", "field_count", "expected_count", F.explode(F.array(cleaned)).alias("raw")
     )
 
 

@@ -47,7 +47,7 @@ def export_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.at_risk_customers(export_rows(spark, data_dir))
 
 
-# Reference SQL (DuckDB) for the jobs above, with the same field pattern.
+# DuckDB SQL stating what the jobs above return, with the same field pattern.
 _FIELD_PATTERN_SQL = exports.FIELD_PATTERN.replace("'", "''")
 
 

@@ -106,7 +106,7 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return projection.project(model, p.transformed).select("customer_id", "split", "pc1", "pc2")
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# DuckDB SQL stating what the jobs above return.
 _COMPLETE = (
     "gender IS NOT NULL AND age IS NOT NULL AND city IS NOT NULL AND membership_type IS NOT NULL "
     "AND total_spend IS NOT NULL AND NOT isnan(total_spend) AND items_purchased IS NOT NULL "

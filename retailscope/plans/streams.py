@@ -252,7 +252,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard_views(spark, where)
 
 
-# Reference SQL (DuckDB) for the jobs above.  A message's record, with the
+# DuckDB SQL stating what the jobs above return.  A message's record, with the
 # JSON kinds each field accepts.
 _INT_KINDS = "('BIGINT', 'UBIGINT')"
 

@@ -1,4 +1,4 @@
-"""Batch queries against their reference SQL on the small and the odd tables."""
+"""Batch queries against DuckDB SQL stating their results on the small and the odd tables."""
 
 import pytest
 

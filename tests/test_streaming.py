@@ -235,3 +235,20 @@ def test_late_messages_within_allowance_still_count(spark, scratch):
     hist = collections.read_history(spark, f"{scratch}/activity", sq.ACTIVITY_COLLECTION_SCHEMA)
     latest = {(r["day"].day, r["city"]): r["messages"] for r in collections.latest_per_key(hist, ["day", "city"]).collect()}
     assert latest == {(10, "A"): 2, (8, "A"): 1, (11, "B"): 1}
+
+
+def test_batch_replayed_after_a_crash_is_stored_once(spark, odd, scratch):
+    from retailscope.plans.streams import MESSAGE_AT_RISK_SQL
+
+    write_message_files(spark, odd, f"{scratch}/source", 2)
+    collection, cp = f"{scratch}/at_risk", f"{scratch}/cp"
+    run(spark, f"{scratch}/source", collection, cp, sq.start_at_risk_query)
+    # Losing the last commit record is what a crash between the write and the
+    # commit leaves behind; the restarted query runs that batch again.
+    os.remove(f"{cp}/commits/1")
+    if os.path.exists(f"{cp}/commits/.1.crc"):
+        os.remove(f"{cp}/commits/.1.crc")
+    run(spark, f"{scratch}/source", collection, cp, sq.start_at_risk_query)
+    hist = collections.read_history(spark, collection, sq.AT_RISK_COLLECTION_SCHEMA)
+    assert sorted(r["batch_id"] for r in hist.select("batch_id").distinct().collect()) == [0, 1]
+    assert_same_rows(hist.drop("batch_id"), odd, MESSAGE_AT_RISK_SQL)

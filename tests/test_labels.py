@@ -90,3 +90,36 @@ def test_complete_records_keep_odd_values(spark):
     ]
     out = records.complete_records(records_df(spark, rows)).collect()
     assert len(out) == 1 and out[0]["customer_id"] is None
+
+
+def test_rules_match_plain_python_on_random_values(spark):
+    import random
+
+    rng = random.Random(13)
+    tiers = ["Bronze", "Silver", "Gold", "gold", "Platinum", " Gold", "", None]
+    rows = []
+    for i in range(500):
+        age = rng.choice([None, rng.randint(-5, 140), 34, 35, 50, 51])
+        rating = rng.choice([None, float("nan"), 4.0, round(rng.uniform(0.5, 5.5), 1)])
+        rows.append((i, age, rng.choice(tiers), rating))
+    df = spark.createDataFrame(rows, "i long, age int, tier string, rating double")
+    out = df.select(
+        "i", age_group("age").alias("g"), membership_code("tier").alias("c"), satisfaction_from_rating("rating").alias("s")
+    ).orderBy("i").collect()
+
+    def band(a):
+        if a is not None and a < 35:
+            return "Under 35"
+        if a is not None and 35 <= a <= 50:
+            return "Between 35-50"
+        return "Over 50"
+
+    def level(r):
+        if r is None or math.isnan(r):
+            return None
+        return "Satisfied" if r > 4.0 else "Neutral" if r == 4.0 else "Unsatisfied"
+
+    for (i, age, tier, rating), r in zip(rows, out):
+        assert r["g"] == band(age)
+        assert r["c"] == {"Bronze": 0, "Silver": 1, "Gold": 2}.get(tier)
+        assert r["s"] == level(rating)

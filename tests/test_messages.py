@@ -93,3 +93,50 @@ def test_malformed_messages_can_be_dropped(spark):
     kept = messages.parse_messages(df, keep=["offset"], drop_malformed=True).collect()
     assert [r["offset"] for r in kept] == [1]
     assert messages.parse_messages(df, keep=["offset"]).count() == 3
+
+
+def test_random_payloads_match_python_json(spark):
+    import json
+    import random
+
+    from retailscope.schema import RECORD_SCHEMA
+
+    rng = random.Random(21)
+    kinds = [
+        lambda: rng.randint(-10, 10**6), lambda: rng.randint(2**31, 2**40), lambda: round(rng.uniform(-5, 5), 2),
+        lambda: str(rng.randint(0, 99)), lambda: rng.choice([True, False]), lambda: None,
+        lambda: "Åsa " + str(rng.randint(0, 9)), lambda: [1, 2], lambda: {"x": 1},
+    ]
+    texts = []
+    for _ in range(400):
+        obj = {f.name: rng.choice(kinds)() for f in RECORD_SCHEMA.fields if rng.random() < 0.8}
+        text = json.dumps(obj, ensure_ascii=rng.random() < 0.5)
+        if rng.random() < 0.05:
+            text = text[: rng.randint(0, len(text) - 1)]  # cut short, made up for the test
+        texts.append(text)
+    got = parse(spark, texts)
+
+    def expect(text):
+        try:
+            obj = json.loads(text)
+        except ValueError:
+            return None
+        return obj if isinstance(obj, dict) else None
+
+    for text, row in zip(texts, got):
+        obj = expect(text)
+        for f in RECORD_SCHEMA.fields:
+            kind = f.dataType.simpleString()
+            v = None if obj is None else obj.get(f.name)
+            if kind in ("bigint", "int"):
+                limit = 2**63 if kind == "bigint" else 2**31
+                want = v if isinstance(v, int) and not isinstance(v, bool) and -limit <= v < limit else None
+            elif kind == "double":
+                want = float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
+            elif kind == "boolean":
+                want = v if isinstance(v, bool) else None
+            else:
+                if v is not None and not isinstance(v, str):
+                    continue
+                want = v
+            assert row[f.name] == want, (text, f.name, row[f.name], want)

@@ -95,3 +95,38 @@ def latest_per_key(history: DataFrame, keys: list[str]) -> DataFrame:
 
 def read_latest(spark: SparkSession, collection: str, schema: T.StructType, keys: list[str]) -> DataFrame:
     return latest_per_key(read_history(spark, collection, schema), keys)
+
+
+def write_snapshot(
+    spark: SparkSession, collection: str, schema: T.StructType, keys: list[str], snapshot: str
+) -> int | None:
+    """Writes the latest row per key, with its batch id, to a new folder
+    ``snapshot``; returns the highest batch id it covers (None if empty).
+
+    A long-running collection keeps every version.  A reader that starts
+    from a snapshot reads only the batches stored after it, so its cost
+    stays bounded by the number of groups plus the recent batches.
+    """
+    history = read_history(spark, collection, schema)
+    upto = history.agg(F.max(BATCH_ID)).first()[0]
+    if upto is None:
+        return None
+    covered = history.where(F.col(BATCH_ID) <= upto)
+    values = [c for c in covered.columns if c not in keys]
+    latest = covered.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("_latest"))
+    latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values]).write.parquet(snapshot)
+    return int(upto)
+
+
+def read_latest_from_snapshot(
+    spark: SparkSession, collection: str, schema: T.StructType, keys: list[str], snapshot: str, upto: int
+) -> DataFrame:
+    """The latest row per key from a snapshot and the batches stored after it.
+
+    The batch id filter prunes the older ``batch_id=N`` folders before they
+    are listed or read.
+    """
+    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_ID, T.LongType(), True)])
+    base = spark.read.schema(full).parquet(snapshot)
+    recent = read_history(spark, collection, schema).where(F.col(BATCH_ID) > upto)
+    return latest_per_key(base.unionByName(recent), keys)

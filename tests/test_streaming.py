@@ -252,3 +252,24 @@ def test_batch_replayed_after_a_crash_is_stored_once(spark, odd, scratch):
     hist = collections.read_history(spark, collection, sq.AT_RISK_COLLECTION_SCHEMA)
     assert sorted(r["batch_id"] for r in hist.select("batch_id").distinct().collect()) == [0, 1]
     assert_same_rows(hist.drop("batch_id"), odd, MESSAGE_AT_RISK_SQL)
+
+
+def test_snapshot_reader_equals_full_read(spark, scratch):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("city", T.StringType()), T.StructField("total_items_purchased", T.LongType())])
+    path = f"{scratch}/coll"
+    versions = [[("A", 1), (None, 5)], [("A", 3)], [("B", 2), (None, 6)]]
+    for batch_id, rows in enumerate(versions[:2]):
+        collections.write_batch(spark.createDataFrame(rows, schema), batch_id, path)
+    upto = collections.write_snapshot(spark, path, schema, ["city"], f"{scratch}/snap")
+    assert upto == 1
+    collections.write_batch(spark.createDataFrame(versions[2], schema), 2, path)
+    fast = collections.read_latest_from_snapshot(spark, path, schema, ["city"], f"{scratch}/snap", upto)
+    full = collections.read_latest(spark, path, schema, ["city"])
+    def rows(df):
+        return sorted((r["city"] or "", r["total_items_purchased"]) for r in df.collect())
+
+    assert rows(fast) == rows(full) == [("", 6), ("A", 3), ("B", 2)]
+    recent = collections.read_history(spark, path, schema).where(F.col("batch_id") > upto)
+    assert "PartitionFilters: [isnotnull(batch_id" in recent._jdf.queryExecution().simpleString()

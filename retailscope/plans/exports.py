@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retailscope.operators import records, segments
+from retailscope.schema import RECORD_FIELDS
 from retailscope.sources import exports
 from retailscope.sources.tables import read_table
 from retailscope.workspace import run_dir
@@ -18,17 +19,18 @@ def export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_customer_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parses every export file, stores the typed rows and a report of bad
-    lines (wrong field count or unparseable values) as tables, and returns
-    the stored rows."""
+    """Parses every export file once, stores the typed rows with their parse
+    checks as a table, writes the report of bad lines (wrong field count or
+    unparseable values) from that table, and returns the stored rows.
+
+    The report reads only the small check columns of the stored table, so
+    nothing is parsed twice and nothing is cached."""
     root = run_dir(spark, "load_customer_exports")
-    split = exports.split_export_lines(read_table(spark, data_dir, EXPORT_LINES)).persist()
-    try:
-        exports.typed_export_rows(split).write.parquet(f"{root}/customer_exports")
-        exports.export_problems(split).write.parquet(f"{root}/export_problems")
-    finally:
-        split.unpersist()
-    return spark.read.parquet(f"{root}/customer_exports")
+    split = exports.split_export_lines(read_table(spark, data_dir, EXPORT_LINES))
+    exports.checked_export_rows(split).write.parquet(f"{root}/customer_exports")
+    stored = spark.read.parquet(f"{root}/customer_exports")
+    exports.problems_of(stored).write.parquet(f"{root}/export_problems")
+    return stored.select("file_name", "line_no", *RECORD_FIELDS)
 
 
 def export_problems(spark: SparkSession, data_dir: str) -> DataFrame:

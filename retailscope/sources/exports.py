@@ -126,40 +126,50 @@ def raw_export_fields(split: DataFrame) -> DataFrame:
     )
 
 
-def typed_export_rows(split: DataFrame) -> DataFrame:
-    """One typed record per data line; empty, absent or unparseable fields are NULL."""
-    raw = raw_export_fields(split)
-    cols = [
-        _typed(F.col(f"raw.{f.name}"), f.dataType.simpleString()).alias(f.name) for f in RECORD_SCHEMA.fields
-    ]
-    return raw.select("file_name", "line_no", *cols)
+PROBLEM_COLUMNS = ["field_count", "expected_count", "unparseable_fields"]
 
 
-def export_problems(split: DataFrame) -> DataFrame:
-    """Lines with a wrong field count or a value that does not parse as its type.
-
-    ``unparseable_fields`` names the fields, in record order, whose text is
-    present but does not parse.
-    """
+def checked_export_rows(split: DataFrame) -> DataFrame:
+    """Typed records and their parse checks in one pass: the record fields,
+    the line's field count and the header's, and ``unparseable_fields``, the
+    fields (in record order) whose text is present but does not parse."""
     raw = raw_export_fields(split)
+    typed = [
+        _typed(F.col(f"raw.{f.name}"), f.dataType.simpleString()).alias(f.name) for f in RECORD_SCHEMA.fields
+    ]
     bad = [
-        F.when(
-            F.col(f"raw.{f.name}").isNotNull() & _typed(F.col(f"raw.{f.name}"), f.dataType.simpleString()).isNull(),
-            F.lit(f.name),
-        )
+        F.when(F.col(f"raw.{f.name}").isNotNull() & F.col(f.name).isNull(), F.lit(f.name))
         for f in RECORD_SCHEMA.fields
     ]
+    with_typed = raw.select("file_name", "line_no", "field_count", "expected_count", "raw", *typed)
     names = F.concat_ws(",", *bad)
-    out = raw.select(
+    return with_typed.select(
         "file_name",
         "line_no",
+        *[f.name for f in RECORD_SCHEMA.fields],
         "field_count",
         "expected_count",
         F.when(names == "", F.array().cast("array<string>")).otherwise(F.split(names, ",")).alias("unparseable_fields"),
     )
-    return out.where(
-        (F.col("field_count") != F.col("expected_count")) | (F.size("unparseable_fields") > 0)
-    )
+
+
+def is_problem(df: DataFrame):
+    return (F.col("field_count") != F.col("expected_count")) | (F.size("unparseable_fields") > 0)
+
+
+def typed_export_rows(split: DataFrame) -> DataFrame:
+    """One typed record per data line; empty, absent or unparseable fields are NULL."""
+    return checked_export_rows(split).select("file_name", "line_no", *[f.name for f in RECORD_SCHEMA.fields])
+
+
+def problems_of(checked: DataFrame) -> DataFrame:
+    """The lines of checked rows with a wrong field count or an unparseable value."""
+    return checked.where(is_problem(checked)).select("file_name", "line_no", *PROBLEM_COLUMNS)
+
+
+def export_problems(split: DataFrame) -> DataFrame:
+    """Lines with a wrong field count or a value that does not parse as its type."""
+    return problems_of(checked_export_rows(split))
 
 
 def read_customer_exports(lines: DataFrame) -> DataFrame:

@@ -54,6 +54,7 @@ def preprocessing_pipeline(
 
 
 def fit_preprocessing(train: DataFrame, **kwargs) -> PipelineModel:
+    """Fits the preprocessing pipeline on ``train``."""
     return preprocessing_pipeline(**kwargs).fit(train)
 
 
@@ -66,6 +67,7 @@ def save_model(model, path: str, overwrite: bool = False) -> None:
 
 
 def load_preprocessing(path: str) -> PipelineModel:
+    """Reads a saved preprocessing fit."""
     return PipelineModel.load(path)
 
 

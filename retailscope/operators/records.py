@@ -26,6 +26,7 @@ def at_risk_customers(
 
 
 def project(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Keeps the named columns, in that order."""
     return df.select(*columns)
 
 
@@ -42,10 +43,12 @@ def complete_records(df: DataFrame, fields: list[str] = NON_ID_FIELDS) -> DataFr
 
 
 def with_membership_code(df: DataFrame, out: str = "membership_code") -> DataFrame:
+    """Adds the ordinal tier code (NULL for an unknown tier)."""
     return df.withColumn(out, membership_code("membership_type"))
 
 
 def with_derived_level(df: DataFrame, out: str = "derived_level") -> DataFrame:
+    """Adds the satisfaction level the rating rule gives; the supplied label is untouched."""
     return df.withColumn(out, satisfaction_from_rating("average_rating"))
 
 
@@ -79,6 +82,7 @@ def with_row_id(df: DataFrame, out: str = "row_id") -> DataFrame:
 
 
 def record_columns(df: DataFrame) -> DataFrame:
+    """The 11 record fields, in export order."""
     return df.select(*RECORD_FIELDS)
 
 

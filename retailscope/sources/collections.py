@@ -17,6 +17,7 @@ BATCH_ID = "batch_id"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -94,6 +95,7 @@ def latest_per_key(history: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def read_latest(spark: SparkSession, collection: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The latest stored row per key."""
     return latest_per_key(read_history(spark, collection, schema), keys)
 
 

@@ -60,3 +60,10 @@ def test_console_sinks_take_every_row(spark, scratch, capsys):
     sq.print_batch(df, 7)
     out = capsys.readouterr().out
     assert "-- batch 7: 30 rows" in out and out.count("x" * 40) == 30
+
+
+def test_projection_helpers(spark):
+    df = records_df(spark, [record(customer_id=1)]).withColumn("extra", F.lit(1))
+    assert records.project(df, ["city", "customer_id"]).columns == ["city", "customer_id"]
+    assert "customer_id" not in records.drop_columns(df, ["customer_id"]).columns
+    assert records.record_columns(df).columns == RECORD_FIELDS

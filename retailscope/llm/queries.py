@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailscope.llm import quality, toxicity
+from retailscope.llm import decontamination, licences, packing, quality, toxicity
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -19,3 +19,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learned from trusted good documents and unlabelled ones."""
     return quality.score_quality(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut and packed into training sequences of 2048 tokens."""
+    return packing.pack_documents(read(spark, data_dir, "documents"))
+
+
+def benchmark_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats ten or more words of a benchmark item."""
+    return decontamination.find_benchmark_text(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def licence_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return licences.scan_licences(read(spark, data_dir, "documents"))

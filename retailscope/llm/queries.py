@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailscope.llm import decontamination, licences, packing, quality, toxicity
+from retailscope.llm import decontamination, licences, near_duplicates, packing, quality, toxicity
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -34,3 +34,8 @@ def benchmark_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return licences.scan_licences(read(spark, data_dir, "documents"))
+
+
+def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicates.near_duplicate_classes(read(spark, data_dir, "documents")).drop("text_key")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailscope.llm import decontamination, licences, near_duplicates, packing, quality, toxicity
+from retailscope.llm import decontamination, html_text, licences, near_duplicates, packing, quality, toxicity, web_archive
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -39,3 +39,13 @@ def licence_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicates.near_duplicate_classes(read(spark, data_dir, "documents")).drop("text_key")
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_main_text(read(spark, data_dir, "pages"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as a web-archive record, written to packages and read back."""
+    return web_archive.archive_pages(read(spark, data_dir, "pages"))

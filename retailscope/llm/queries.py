@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailscope.llm import decontamination, html_text, licences, near_duplicates, packing, quality, toxicity, web_archive
+from retailscope.llm import class_ngrams, decontamination, html_text, licences, near_duplicates, nearest_neighbours, packing, quality, toxicity, web_archive
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -49,3 +49,13 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as a web-archive record, written to packages and read back."""
     return web_archive.archive_pages(read(spark, data_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest embeddings of every hundredth vector."""
+    return nearest_neighbours.nearest_neighbours(read(spark, data_dir, "embeddings"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under a class-based bigram model of the others."""
+    return class_ngrams.score_held_out(read(spark, data_dir, "documents"))

@@ -90,7 +90,7 @@ def exact_matches(index: DataFrame, items: DataFrame, starts: DataFrame, rare: i
     expected = likely.join(items.select("item_id", "item_key", "place", "term"), ["item_id", "item_key"]).select(
         *DOCUMENT, "item_id", "item_key", "window", "start", "term", (F.col("start") + F.col("place")).alias("position")
     )
-    found = _join_documents(index, broadcast_if_small(expected, MAX_BROADCAST_ROWS), ["position", "term"]).distinct()
+    found = _join_documents(index, expected, ["position", "term"]).distinct()
     alignment = [*DOCUMENT, "item_id", "item_key", "start"]
     run = F.col("position") - F.row_number().over(Window.partitionBy(*alignment).orderBy("position"))
     return (
@@ -109,6 +109,23 @@ def _join_documents(left: DataFrame, right: DataFrame, on: list[str]) -> DataFra
     return left.join(right, same).select(right["*"])
 
 
+def look_up(documents: DataFrame, benchmark: DataFrame, window: int, rare: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The index of ``documents``, the starts that rare terms point at, and the exact matches."""
+    items = written(item_terms(benchmark, window), "benchmark-terms")
+    index = build_index(documents, items)
+    rarest = written(rarest_terms(items, index, rare), "benchmark-rare-terms")
+    starts = aligned_starts(index, rarest)
+    return index, starts, exact_matches(index, items, starts, rare)
+
+
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10, rare: int = 3) -> DataFrame:
+    """The rows of ``documents`` in which no window of a benchmark item occurs, unchanged."""
+    *_, hits = look_up(documents, benchmark, window, rare)
+    found = written(hits.select(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key")).distinct(), "benchmark-documents")
+    same = documents["doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(documents["text"]) == found["found_key"])
+    return documents.join(found, same, "left_anti")
+
+
 def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, window: int = 10, rare: int = 3, slop: int = 4) -> DataFrame:
     """How much of each document repeats benchmark items.
 
@@ -121,11 +138,7 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, window: int
     There is one row per input row.  A null text has no words, null item ids count
     as empty ones, and items without words match nothing.
     """
-    items = written(item_terms(benchmark, window), "benchmark-terms")
-    index = build_index(documents, items)
-    rarest = written(rarest_terms(items, index, rare), "benchmark-rare-terms")
-    starts = aligned_starts(index, rarest)
-    hits = exact_matches(index, items, starts, rare)
+    index, starts, hits = look_up(documents, benchmark, window, rare)
     near = (
         starts.withColumn("stretch", F.explode(F.array(F.floor(F.col("start") / slop), F.floor(F.col("start") / slop) + 1)))
         .groupBy(*DOCUMENT, "item_id", "item_key", "window", "stretch")

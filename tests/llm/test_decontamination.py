@@ -1,7 +1,7 @@
 import hashlib
 import random
 
-from retailscope.llm.decontamination import find_benchmark_text
+from retailscope.llm.decontamination import drop_contaminated, find_benchmark_text
 from tests.llm.brute import words
 
 
@@ -36,6 +36,10 @@ def test_matches_equal_a_search_of_every_window(spark):
     got = sorted((r.doc_id is None, r.doc_id or 0, *r[1:6]) for r in out.collect())
     assert got == sorted((d is None, d or 0, *expected(t, items)) for d, t in documents)
 
+    kept = drop_contaminated(df, spark.createDataFrame(items, "item_id long, text string"))
+    clean = [d for d, t in documents if not expected(t, items)[-1]]
+    assert sorted(map(repr, (r.doc_id for r in kept.collect()))) == sorted(map(repr, clean)) and kept.columns == df.columns
+
 
 def test_edited_copies_are_near_matches(spark):
     item = " ".join(f"w{i}" for i in range(12))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retailscope.schema import MESSAGE_ID_COLUMNS, MESSAGE_SCHEMA, RECORD_FIELDS, RECORD_SCHEMA
 
@@ -55,50 +56,57 @@ def decode_payload(value: str | Column = "value") -> Column:
     return v.cast("string")
 
 
-def looks_like_object(text: Column) -> Column:
-    """Text that, trimmed, opens and closes like one JSON object."""
-    t = F.trim(text)
-    return t.startswith("{") & t.endswith("}")
+# A field that no message has; it marks an object put after the payload.
+_AFTER = "\u0000after the payload"
 
+# Only what JSON itself allows, so that "NaN" in quotes is text and not a number.
+_STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
-def parse_payload(text: Column) -> Column:
-    """JSON text to the typed record, field by field.
+
+def parse_payload(text: Column, fields: list[str] = RECORD_FIELDS, as_text: bool = False) -> Column:
+    """JSON text to a record of ``fields``, typed or ``as_text``.
 
     A field that is missing, JSON null or of the wrong kind is NULL and the
-    others are kept.  NULL, or text that is not one JSON object, gives a
-    record of NULLs.
+    others are kept.  NULL, or text that is not one complete JSON object, gives
+    a NULL record.  Spark stops reading after the first value, so the text is
+    parsed as an array of itself and a marker: only if the array has exactly
+    these two was the text one object and nothing else.
     """
-    return F.when(looks_like_object(text), F.from_json(text, RECORD_SCHEMA))
+    record = [T.StructField(f, T.StringType() if as_text else RECORD_SCHEMA[f].dataType) for f in fields]
+    schema = T.ArrayType(T.StructType([*record, T.StructField(_AFTER, T.BooleanType())]))
+    framed = F.concat(F.lit("["), text, F.lit(',{"\\u0000after the payload":true}]'))
+    is_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    parsed = F.array(F.when(is_object, F.from_json(framed, schema, _STRICT_JSON)))
+    whole = lambda a: (F.size(a) == 2) & F.get(a, F.lit(1))[_AFTER]
+    return F.get(F.transform(parsed, lambda a: F.when(whole(a), F.get(a, F.lit(0)).dropFields(f"`{_AFTER}`"))), F.lit(0))
 
 
 def parse_messages(
-    messages: DataFrame, keep: list[str] = MESSAGE_ID_COLUMNS, drop_malformed: bool = False
+    messages: DataFrame,
+    keep: list[str] = MESSAGE_ID_COLUMNS,
+    drop_malformed: bool = False,
+    fields: list[str] = RECORD_FIELDS,
 ) -> DataFrame:
     """One typed record per message, carrying the message's coordinates.
 
     A null or malformed payload gives a record of NULLs, which still counts
-    in the aggregates; ``drop_malformed=True`` leaves such messages out.
+    in the aggregates; ``drop_malformed=True`` leaves such messages out.  Only
+    the given ``fields`` are parsed.
 
     The parsed struct passes through a one-element ``explode``: a filter on
     the record's fields (such as the completeness test) then stays above the
     parse, instead of being pushed below it with one re-parse of the text per
     field it reads.
     """
-    parsed = messages.select(*keep, F.explode(F.array(parse_payload(decode_payload("value")))).alias("data"))
+    parsed = messages.select(*keep, F.explode(F.array(parse_payload(decode_payload("value"), fields))).alias("data"))
     if drop_malformed:
         parsed = parsed.where(F.col("data").isNotNull())
-    return parsed.select(*keep, *[F.col(f"data.{f}").alias(f) for f in RECORD_FIELDS])
-
-
-def records_of(messages: DataFrame, drop_malformed: bool = False) -> DataFrame:
-    """Just the 11 record fields of every message."""
-    return parse_messages(messages, keep=[], drop_malformed=drop_malformed)
-
+    return parsed.select(*keep, *[F.col(f"data.{f}").alias(f) for f in fields])
 
-def _raw_schema():
-    from pyspark.sql import types as T
 
-    return T.StructType([T.StructField(f, T.StringType(), True) for f in RECORD_FIELDS])
+def records_of(messages: DataFrame, drop_malformed: bool = False, fields: list[str] = RECORD_FIELDS) -> DataFrame:
+    """Just the record fields of every message, or those of them that are needed."""
+    return parse_messages(messages, keep=[], drop_malformed=drop_malformed, fields=fields)
 
 
 def payload_quality(messages_df: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -110,10 +118,9 @@ def payload_quality(messages_df: DataFrame, keys: list[str] | None = None) -> Da
     """
     keys = keys if keys is not None else ["topic", "partition"]
     text = decode_payload("value")
-    obj = looks_like_object(text)
-    typed = F.when(obj, F.from_json(text, RECORD_SCHEMA))
-    raw = F.when(obj, F.from_json(text, _raw_schema()))
-    df = messages_df.select(*keys, F.col("value").isNull().alias("null_payload"), typed.alias("t"), raw.alias("r"))
+    both = F.struct(parse_payload(text).alias("t"), parse_payload(text, as_text=True).alias("r"))
+    df = messages_df.select(*keys, F.col("value").isNull().alias("null_payload"), F.explode(F.array(both)).alias("p"))
+    df = df.select(*keys, "null_payload", "p.t", "p.r")
     wrong = None
     for f in RECORD_FIELDS:
         c = F.col(f"r.{f}").isNotNull() & F.col(f"t.{f}").isNull()

@@ -38,6 +38,20 @@ def test_bad_messages(spark):
     assert rows[6]["age"] is None and rows[6]["total_spend"] == 12.0
 
 
+def test_text_must_be_one_json_object(spark):
+    # Made-up payloads for the test.
+    whole = ['{"customer_id": 1, "total_spend": 2.5}\n', '\t {"customer_id": 1}', '{"customer_id": 1, "city": "],[{}"}', '{"customer_id": 1} \r\n']
+    broken = [
+        '{"customer_id": 3}{"customer_id": 4}', '{"customer_id": 5} junk }', "{'customer_id': 6}", '{"customer_id": 7},{"customer_id": 8}',
+        '{"customer_id": 9}],[{"customer_id": 9}', '{"customer_id": 9},{"a": 1}],[{"customer_id": 9}', '[{"customer_id": 1}]', '{"customer_id": 1}]',
+        '{"customer_id": 1},', '{"customer_id": 1', "", " ", "1", "null", '"{}"', '{"customer_id": 1}, 2', '{"total_spend": NaN}',
+    ]
+    assert [r["customer_id"] for r in parse(spark, whole)] == [1] * len(whole)
+    assert all(v is None for r in parse(spark, broken) for f, v in r.items() if f != "offset")
+    (r,) = parse(spark, ['{"customer_id": 2, "total_spend": "NaN", "average_rating": "Infinity", "age": 30}'])
+    assert (r["customer_id"], r["total_spend"], r["average_rating"], r["age"]) == (2, None, None, 30)
+
+
 def test_publish_round_trip(spark, odd, scratch):
     snap = customer_snapshot(spark, odd)
     encoded = encode_records(snap)

@@ -14,17 +14,19 @@ from retailscope.schema import RECORD_FIELDS, RECORD_SCHEMA
 
 # One field after its leading comma: a quoted field (a doubled quote inside
 # stands for one), a quoted field left open to the end of the line, or an
-# unquoted field.  Matching left to right splits at commas outside quotes.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|"(?:[^"]|"")*$|(?:[^,"][^,]*)?)'
+# unquoted field.  Matching left to right splits at commas outside quotes.  The
+# possessive repeats never step back, so a field may be of any length.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+(?:"|\z)|(?:[^,"][^,]*+)?)'
 
 STANDARD_HEADER = ",".join(RECORD_FIELDS)
 
-# Files with a non-standard header are joined by broadcast up to this many.
-HEADER_BROADCAST_LIMIT = 200_000
+# The whole texts that count as numbers; a cast alone would also take forms like 1.5d.
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
+FLOAT_PATTERN = r"\A(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)\z"
 
 
 def _text(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def _split(text: Column) -> Column:
@@ -45,35 +47,30 @@ def _typed(v: Column, dtype: str) -> Column:
         return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
     if dtype == "string":
         return v
-    return v.try_cast(dtype)
+    pattern = FLOAT_PATTERN if dtype == "double" else INTEGER_PATTERN
+    return F.when(F.trim(v).rlike(pattern), v.try_cast(dtype))
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """(file_name, header): the first non-empty line of each file."""
+    """(file_name, header): the first non-empty line of each file.
+
+    Only line numbers are aggregated; the texts of those lines are fetched after.
+    """
     text = _text(F.col("line"))
-    return (
-        lines.select("file_name", "line_no", text.alias("text"))
-        .where(F.col("text") != "")
-        .groupBy("file_name")
-        .agg(F.min_by("text", "line_no").alias("header"))
-    )
+    first = lines.where(text != "").groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    return lines.join(first, ["file_name", "line_no"]).select("file_name", text.alias("header")).distinct()
 
 
 def _with_headers(lines: DataFrame) -> tuple[DataFrame, bool]:
     """Attaches each file's header when some file has a non-standard one.
 
-    Files with the standard header need no join; the few others are
-    broadcast when their count is small, else joined with a shuffle.  The
-    flag says whether any such file exists.
+    Files with the standard header need no join.  The flag says whether any
+    other file exists.
     """
     odd = file_headers(lines).where(F.col("header") != STANDARD_HEADER)
-    n_odd = odd.count()
-    if n_odd == 0:
+    if odd.isEmpty():
         return lines, False
-    side = F.broadcast(odd) if n_odd <= HEADER_BROADCAST_LIMIT else odd
-    joined = lines.join(side, "file_name", "left").withColumn(
-        "header", F.coalesce("header", F.lit(STANDARD_HEADER))
-    )
+    joined = lines.join(odd, "file_name", "left").withColumn("header", F.coalesce("header", F.lit(STANDARD_HEADER)))
     return joined, True
 
 

@@ -130,3 +130,27 @@ def test_random_quoted_fields_match_csv_module(spark):
         for name, value in zip(RECORD_FIELDS[1:], want[1:]):
             if name in ("gender", "city", "membership_type", "satisfaction_level"):
                 assert typed[n][name] == (value or None), (text, name)
+
+
+def test_long_fields_and_number_forms(spark):
+    # Made-up lines for the test.
+    long = "x" * 300_000 + '""' * 1000
+    rows = [
+        ("a.csv", 1, HEADER),
+        ("a.csv", 2, f'1,"{long}",30,Oslo,Gold,1.5d,2,0x1p3,true,3,Neutral'),
+        ("a.csv", 3, f'2,"{long}'),
+        ("a.csv", 4, "3,Male,30,Oslo,Gold,1e2,2,.5,true,3,Neutral\r\r"),
+        ("a.csv", 5, "4,Male,30,Oslo,Gold,Infinity,2f,NaN,true,3,Neutral"),
+    ]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    got = {r["customer_id"]: r for r in exports.read_customer_exports(lines).collect()}
+    assert got[1]["gender"] == got[2]["gender"] == "x" * 300_000 + '"' * 1000
+    assert got[1]["total_spend"] is None and got[1]["average_rating"] is None and got[1]["city"] == "Oslo"
+    assert (got[3]["total_spend"], got[3]["average_rating"], got[3]["satisfaction_level"]) == (100.0, 0.5, "Neutral\r")
+    assert got[4]["total_spend"] is None and got[4]["items_purchased"] is None and math.isnan(got[4]["average_rating"])
+
+
+def test_headers_are_found_without_sorting_lines(spark, odd):
+    headers = exports.file_headers(read_table(spark, odd, "export_lines"))
+    plan = headers._jdf.queryExecution().optimizedPlan().toString()
+    assert "min(line_no" in plan and "min_by" not in plan and "Sort" not in plan

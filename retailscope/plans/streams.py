@@ -24,15 +24,33 @@ from retailscope.workspace import run_dir
 UNTIL_CAUGHT_UP = {"availableNow": True}
 MESSAGES = "behavior_messages"
 
+# A micro-batch takes at most this many files, so a first run over a long topic
+# goes through it in steps.
+FILES_PER_BATCH = 16
+
+# The message fields that each query reads; only these are parsed.
+FIELDS_READ = {
+    "customer_segments": ["age", "city", "membership_type", "total_spend", "items_purchased"],
+    "city_segments": ["city", "total_spend", "items_purchased"],
+    "at_risk_customers": AT_RISK_STREAM_COLUMNS,
+}
+
 SEGMENT_COLUMNS = ["membership_type", "age_group", "city", "avg_total_spend", "total_items_purchased"]
 CITY_COLUMNS = ["city", "avg_total_spend", "total_items_purchased"]
 
 
-def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored topic as a stream.  The one-character class makes the path a
-    glob, which lets a file stream watch a single file as well as a folder."""
+def message_stream(spark: SparkSession, data_dir: str, from_timestamp_ms: int | None = None) -> DataFrame:
+    """The stored topic as a stream, a bounded number of files at a time.
+
+    ``from_timestamp_ms`` is the starting position: only messages created then or
+    later are read; without it, all are.  The one-character class makes the path a
+    glob, which lets a file stream watch a single file as well as a folder.
+    """
     path = table_path(data_dir, MESSAGES)
-    return messages.stored_messages_stream(spark, f"{path[:-1]}[{path[-1]}]")
+    stream = messages.stored_messages_stream(spark, f"{path[:-1]}[{path[-1]}]", FILES_PER_BATCH)
+    if from_timestamp_ms is None:
+        return stream
+    return stream.where(F.col("timestamp") >= F.timestamp_millis(F.lit(from_timestamp_ms)))
 
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,14 +117,14 @@ def start_segment_service(
     started = []
     for name in which:
         start, collection = starters[name]
-        stream = messages.records_of(message_stream(spark, data_dir))
+        stream = messages.records_of(message_stream(spark, data_dir), fields=FIELDS_READ[name])
         started.append(start(stream, collection, where.checkpoint(name), trigger))
     return started
 
 
 def _run(spark: SparkSession, data_dir: str, job: str, which) -> CollectionSet:
     where = CollectionSet(run_dir(spark, job))
-    sq.run_until_any_ends(spark, start_segment_service(spark, data_dir, where, which=which))
+    sq.run_until_any_ends(start_segment_service(spark, data_dir, where, which=which))
     return where
 
 
@@ -128,10 +146,12 @@ def stream_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return where.at_risk_history(spark).select(*AT_RISK_STREAM_COLUMNS)
 
 
-def console_at_risk_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prints each micro-batch of at-risk messages; returns all printed rows."""
+def console_at_risk_stream(spark: SparkSession, data_dir: str, from_timestamp_ms: int | None = None) -> DataFrame:
+    """Prints each micro-batch of at-risk messages, from a starting position on; returns all printed rows."""
     root = run_dir(spark, "console_at_risk_stream")
-    stream = sq.at_risk_alerts(messages.records_of(message_stream(spark, data_dir)))
+    stream = sq.at_risk_alerts(
+        messages.records_of(message_stream(spark, data_dir, from_timestamp_ms), fields=AT_RISK_STREAM_COLUMNS)
+    )
     printed = f"{root}/printed"
     q = sq.start_console_query(stream, f"{root}/checkpoint", UNTIL_CAUGHT_UP, collection=printed)
     q.awaitTermination()
@@ -179,9 +199,9 @@ def collection_history_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_city_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, mean spend and items per city and day of creation, kept by a
-    windowed stream aggregate with a watermark; the latest row per day and city."""
+    stream aggregate over days; the latest row per day and city."""
     root = run_dir(spark, "daily_city_activity")
-    parsed = messages.parse_messages(message_stream(spark, data_dir), keep=["timestamp"])
+    parsed = messages.parse_messages(message_stream(spark, data_dir), keep=["timestamp"], fields=FIELDS_READ["city_segments"])
     collection = f"{root}/collections/daily_city_activity"
     q = sq.start_activity_query(parsed, collection, f"{root}/checkpoints/daily_city_activity", UNTIL_CAUGHT_UP)
     q.awaitTermination()

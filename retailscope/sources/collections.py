@@ -9,7 +9,7 @@ aggregate.  A document store can be used instead through ``sink_format``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,9 +29,12 @@ def write_batch(
     collection: str,
     sink_format: str = "parquet",
     options: dict[str, str] | None = None,
+    keys: list[str] | None = None,
 ) -> None:
     """Stores one micro-batch under its batch id; an empty batch stores nothing.
 
+    ``keys`` are the columns that identify a row within its batch, if any do.
+
     The batch is persisted first, so the emptiness check and the write read
     the micro-batch (and run any stateful operator) once.
     """
@@ -42,10 +45,7 @@ def write_batch(
         if sink_format == "parquet":
             batch.write.mode("overwrite").parquet(f"{collection}/{BATCH_ID}={batch_id}")
             return
-        # Document stores: a deterministic document id per (batch, row) makes a
-        # replayed batch replace its own documents instead of adding copies.
-        keyed = batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
-        keyed = keyed.withColumn("_id", F.sha2(F.to_json(F.struct(*keyed.columns)), 256))
+        keyed = with_document_ids(batch, batch_id, keys)
         opts = {"operationType": "replace", "upsertDocument": "true", "idFieldList": "_id"}
         opts.update(options or {})
         keyed.write.format(sink_format).mode("append").options(**opts).save()
@@ -53,11 +53,26 @@ def write_batch(
         batch.unpersist()
 
 
-def collection_writer(collection: str, sink_format: str = "parquet", options: dict[str, str] | None = None):
+def with_document_ids(batch: DataFrame, batch_id: int, keys: list[str] | None = None) -> DataFrame:
+    """Adds the batch id and a document id, so that a replayed batch replaces its own documents.
+
+    The id comes from the batch and the ``keys``.  Without keys it comes from the
+    whole row and, as equal rows are documents of their own, from their number.
+    """
+    columns = keys or batch.columns
+    content = F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256)
+    keyed = batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).withColumn("_id", content)
+    copy = F.lit(1) if keys else F.row_number().over(Window.partitionBy("_id").orderBy("_id"))
+    return keyed.withColumn("copy", copy).withColumn("_id", F.concat_ws("-", BATCH_ID, "_id", "copy")).drop("copy")
+
+
+def collection_writer(
+    collection: str, sink_format: str = "parquet", options: dict[str, str] | None = None, keys: list[str] | None = None
+):
     """A ``foreachBatch`` function storing each micro-batch in ``collection``."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, collection, sink_format, options)
+        write_batch(batch, batch_id, collection, sink_format, options, keys)
 
     return store
 
@@ -94,9 +109,16 @@ def latest_per_key(history: DataFrame, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
 
 
-def read_latest(spark: SparkSession, collection: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """The latest stored row per key."""
-    return latest_per_key(read_history(spark, collection, schema), keys)
+def read_latest(
+    spark: SparkSession,
+    collection: str,
+    schema: T.StructType,
+    keys: list[str],
+    sink_format: str = "parquet",
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """The latest stored row per key, from files or a document store."""
+    return latest_per_key(read_history(spark, collection, schema, sink_format, options), keys)
 
 
 def write_snapshot(

@@ -9,11 +9,12 @@ version tagged with its batch id.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from retailscope.operators import records, segments
-from retailscope.schema import AT_RISK_STREAM_COLUMNS, RECORD_SCHEMA
+from retailscope.schema import AT_RISK_STREAM_COLUMNS, CITY_KEYS, RECORD_SCHEMA, SEGMENT_KEYS
 from retailscope.sources.collections import collection_writer
 
 SEGMENT_COLLECTION_SCHEMA = T.StructType(
@@ -63,26 +64,27 @@ def start_into_collection(
     trigger: dict | None = None,
     sink_format: str = "parquet",
     sink_options: dict[str, str] | None = None,
+    keys: list[str] | None = None,
 ) -> StreamingQuery:
-    """Starts ``df`` with each micro-batch stored in ``collection``."""
+    """Starts ``df`` with each micro-batch stored in ``collection``; ``keys`` identify a row of a batch."""
     w = (
         df.writeStream.queryName(name)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(collection_writer(collection, sink_format, sink_options))
+        .foreachBatch(collection_writer(collection, sink_format, sink_options, keys))
     )
     return _trigger(w, trigger).start()
 
 
 def start_segment_query(record_stream, collection, checkpoint, trigger=None, **sink) -> StreamingQuery:
     return start_into_collection(
-        segment_updates(record_stream), "customer_segments", collection, checkpoint, "update", trigger, **sink
+        segment_updates(record_stream), "customer_segments", collection, checkpoint, "update", trigger, keys=SEGMENT_KEYS, **sink
     )
 
 
 def start_city_query(record_stream, collection, checkpoint, trigger=None, **sink) -> StreamingQuery:
     return start_into_collection(
-        city_updates(record_stream), "city_segments", collection, checkpoint, "update", trigger, **sink
+        city_updates(record_stream), "city_segments", collection, checkpoint, "update", trigger, keys=CITY_KEYS, **sink
     )
 
 
@@ -136,21 +138,22 @@ def start_console_query(
     return _trigger(w, trigger).start()
 
 
-def run_until_any_ends(spark, queries: list[StreamingQuery], stop_others: bool = False) -> list[StreamingQuery]:
-    """Blocks until one query ends; a failure in it is raised.
+def run_until_any_ends(queries: list[StreamingQuery], stop_others: bool = False) -> list[StreamingQuery]:
+    """Blocks until one of ``queries`` ends; a failure in it is raised.
 
     A service (``stop_others=True``) then stops the rest, as one process
     ending all its queries would.  A bounded run (``availableNow``) waits for
-    the rest to finish their own input.
+    the rest to finish their own input.  Other queries of the session, running or
+    ended, play no part.
     """
-    if not queries:
-        return queries
-    spark.streams.awaitAnyTermination()
+    while queries and all(q.isActive for q in queries):
+        queries[0].awaitTermination(1)
+    if stop_others:
+        for q in queries:
+            if q.isActive:
+                q.stop()
     for q in queries:
-        if stop_others and q.isActive:
-            q.stop()
         q.awaitTermination()
-    spark.streams.resetTerminated()
     return queries
 
 
@@ -172,10 +175,6 @@ def print_frame(df: DataFrame, rows: int = 2**31 - 1) -> None:
     df.write.format("console").option("truncate", "false").option("numRows", str(rows)).save()
 
 
-# Messages may be created up to two days before the ones around them; a
-# three-day watermark keeps all of them while letting old windows' state go.
-LATE_ARRIVAL_ALLOWANCE = "3 days"
-
 ACTIVITY_COLLECTION_SCHEMA = T.StructType(
     [
         T.StructField("day", T.TimestampType()),
@@ -187,27 +186,22 @@ ACTIVITY_COLLECTION_SCHEMA = T.StructType(
 )
 
 
-def daily_city_activity(parsed_stream: DataFrame, lateness: str = LATE_ARRIVAL_ALLOWANCE) -> DataFrame:
+def daily_city_activity(parsed_stream: DataFrame) -> DataFrame:
     """Messages, mean spend and items per city and UTC day of creation.
 
-    Event time is the message timestamp.  The watermark lets Spark drop the
-    state of days that can no longer change, so state stays bounded however
-    long the stream runs.
+    A message counts for its day however late it comes, so the result does not
+    depend on how messages fall into batches.  State is one small row per day and
+    city.
     """
-    from pyspark.sql import functions as F
-
-    windowed = parsed_stream.withWatermark("timestamp", lateness).groupBy(
-        F.window("timestamp", "1 day").alias("w"), "city"
-    )
-    out = windowed.agg(
+    day = F.window("timestamp", "1 day")["start"].alias("day")
+    return parsed_stream.groupBy(day, "city").agg(
         F.count(F.lit(1)).alias("messages"),
         F.avg("total_spend").alias("avg_total_spend"),
         F.sum(F.col("items_purchased").cast("bigint")).alias("total_items_purchased"),
     )
-    return out.select(F.col("w.start").alias("day"), "city", "messages", "avg_total_spend", "total_items_purchased")
 
 
 def start_activity_query(parsed_stream, collection, checkpoint, trigger=None, **sink) -> StreamingQuery:
     return start_into_collection(
-        daily_city_activity(parsed_stream), "daily_city_activity", collection, checkpoint, "update", trigger, **sink
+        daily_city_activity(parsed_stream), "daily_city_activity", collection, checkpoint, "update", trigger, keys=["day", "city"], **sink
     )

@@ -1,12 +1,15 @@
 """Streams equal batch results across micro-batches, restarts and replays."""
 
+import datetime as dt
 import os
+import threading
 import time
 
 from pyspark.sql import functions as F
 
 from retailscope.operators import segments
-from retailscope.schema import SEGMENT_KEYS
+from retailscope.plans import streams
+from retailscope.schema import MESSAGE_SCHEMA, SEGMENT_KEYS
 from retailscope.sources import collections, messages
 from retailscope.sources.tables import read_table
 from retailscope.streaming import queries as sq
@@ -202,39 +205,67 @@ def test_feature_stream_restart_neither_loses_nor_repeats(spark, odd, scratch):
 
 def test_service_stops_the_rest_when_one_ends(spark, odd, scratch):
     write_message_files(spark, odd, f"{scratch}/source", 2)
-    bounded = messages.records_of(messages.stored_messages_stream(spark, f"{scratch}/source", 1))
-    endless = messages.records_of(messages.stored_messages_stream(spark, f"{scratch}/source", 1))
-    first = sq.start_at_risk_query(bounded, f"{scratch}/a", f"{scratch}/cp_a", {"availableNow": True})
-    second = sq.start_city_query(endless, f"{scratch}/c", f"{scratch}/cp_c", {"processingTime": "1 second"})
-    sq.run_until_any_ends(spark, [first, second], stop_others=True)
-    assert not first.isActive and not second.isActive
-
-
-def test_late_messages_within_allowance_still_count(spark, scratch):
-    import datetime as dt
-
-    from retailscope.schema import MESSAGE_SCHEMA
-
-    def message(offset, day, hour, city):
-        # Made-up message for the test.
-        body = '{"customer_id": %d, "city": "%s", "total_spend": 10.0, "items_purchased": 1}' % (offset, city)
-        return (None, bytearray(body.encode()), "t", 0, offset, dt.datetime(2026, 10, day, hour), 0)
-
-    source = f"{scratch}/source"
-    os.makedirs(source)
-    batches = [
-        [message(1, 10, 12, "A"), message(2, 10, 13, "A")],
-        [message(3, 8, 9, "A"), message(4, 11, 1, "B")],
-    ]
-    for i, rows in enumerate(batches):
-        stage_file(spark.createDataFrame(rows, MESSAGE_SCHEMA), f"{source}/b{i}.parquet")
+    stream = lambda: messages.records_of(messages.stored_messages_stream(spark, f"{scratch}/source", 1))
+    endless = {"processingTime": "1 second"}
+    earlier = sq.start_at_risk_query(stream(), f"{scratch}/e", f"{scratch}/cp_e", {"availableNow": True})
+    earlier.awaitTermination()
+    first = sq.start_at_risk_query(stream(), f"{scratch}/a", f"{scratch}/cp_a", endless)
+    second = sq.start_city_query(stream(), f"{scratch}/c", f"{scratch}/cp_c", endless)
+    service = threading.Thread(target=sq.run_until_any_ends, args=([first, second], True))
+    service.start()
+    service.join(5)
+    assert service.is_alive() and first.isActive and second.isActive
+    first.stop()
+    service.join(60)
+    assert not service.is_alive() and not second.isActive
+
+
+def message(offset, day, city):
+    """A made-up message for the test."""
+    body = '{"customer_id": %d, "city": "%s", "total_spend": 10.0, "items_purchased": 1}' % (offset, city)
+    return (None, bytearray(body.encode()), "t", 0, offset, dt.datetime(2026, 10, day, 12), 0)
+
+
+def test_messages_count_however_late(spark, scratch):
+    os.makedirs(f"{scratch}/source")
+    for i, rows in enumerate([[message(1, 20, "A")], [message(2, 21, "A")], [message(3, 10, "A"), message(4, 21, "A")]]):
+        stage_file(spark.createDataFrame(rows, MESSAGE_SCHEMA), f"{scratch}/source/b{i}.parquet")
         time.sleep(0.05)
-    parsed = messages.parse_messages(messages.stored_messages_stream(spark, source, 1), keep=["timestamp"])
+    parsed = messages.parse_messages(messages.stored_messages_stream(spark, f"{scratch}/source", 1), keep=["timestamp"])
     q = sq.start_activity_query(parsed, f"{scratch}/activity", f"{scratch}/cp", {"availableNow": True})
     q.awaitTermination()
     hist = collections.read_history(spark, f"{scratch}/activity", sq.ACTIVITY_COLLECTION_SCHEMA)
     latest = {(r["day"].day, r["city"]): r["messages"] for r in collections.latest_per_key(hist, ["day", "city"]).collect()}
-    assert latest == {(10, "A"): 2, (8, "A"): 1, (11, "B"): 1}
+    assert latest == {(20, "A"): 1, (21, "A"): 2, (10, "A"): 1}
+
+
+def test_jobs_read_a_topic_in_steps_and_from_a_position(spark, scratch, monkeypatch):
+    monkeypatch.setattr(streams, "FILES_PER_BATCH", 2)
+    for i in range(5):
+        spark.createDataFrame([message(i, 10 + i, "A")], MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/behavior_messages.parquet")
+    batches = {r["batch_id"]: r["total_items_purchased"] for r in streams.segment_changelog(spark, scratch).collect()}
+    assert batches == {0: 2, 1: 4, 2: 5}
+    start = int(dt.datetime(2026, 10, 13, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    assert streams.message_stream(spark, scratch, start).isStreaming
+    everything = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{scratch}/behavior_messages.parquet")
+    monkeypatch.setattr(messages, "stored_messages_stream", lambda *_: everything)
+    assert {r["offset"] for r in streams.message_stream(spark, scratch, start).collect()} == {3, 4}
+
+
+def test_city_stream_parses_only_the_fields_it_reads(spark, odd):
+    records = messages.records_of(read_table(spark, odd, "behavior_messages"), fields=streams.FIELDS_READ["city_segments"])
+    plan = sq.city_updates(records)._jdf.queryExecution().optimizedPlan().toString()
+    assert "satisfaction_level" not in plan and "total_spend" in plan
+
+
+def test_document_ids_tell_equal_rows_apart_and_survive_a_replay(spark):
+    rows = [(1, "Oslo", None), (1, "Oslo", None), (2, "Bree", 1.5)]
+    batch = spark.createDataFrame(rows, "customer_id long, city string, total_spend double")
+    ids = lambda df, *a: sorted(r["_id"] for r in collections.with_document_ids(df, *a).collect())
+    assert len(set(ids(batch, 7))) == 3 and ids(batch, 7) == ids(batch.repartition(3), 7)
+    assert not set(ids(batch, 7)) & set(ids(batch, 8))
+    changed = batch.withColumn("total_spend", F.col("total_spend") + 1e-12)
+    assert ids(batch, 7, ["customer_id", "city"]) == ids(changed, 7, ["customer_id", "city"])
 
 
 def test_batch_replayed_after_a_crash_is_stored_once(spark, odd, scratch):

@@ -58,19 +58,22 @@ def fit_noisy_or(
     weights, bias = np.zeros(1 << BUCKET_BITS), -7.0
     if not (y.any() and (y == 0).any()):
         return ToxicityModel(weights, -50.0)
+    in_texts = np.zeros(len(weights), dtype=np.int32)
     sentences, buckets, owners, n = [], [], [], 0
     for i, text in enumerate(texts):
         s, b, _ = sentence_words(text)
         distinct, s = np.unique(s, return_inverse=True)
-        sentences.append(s + n)
-        buckets.append(b)
+        sentences.append((s + n).astype(np.int32))
+        buckets.append(b.astype(np.int32))
         owners.append(np.full(len(distinct), i))
+        in_texts[np.unique(b)] += 1
         n += len(distinct)
-    sentence, bucket, owner = map(np.concatenate, (sentences, buckets, owners))
-    in_texts = np.bincount(np.unique(owner[sentence] << BUCKET_BITS | bucket) & ((1 << BUCKET_BITS) - 1), minlength=len(weights))
-    known = in_texts[bucket] >= min_documents
-    used, column = np.unique(bucket[known], return_inverse=True)
-    row = sentence[known]
+    for i, b in enumerate(buckets):
+        known = in_texts[b] >= min_documents
+        sentences[i], buckets[i] = sentences[i][known], b[known]
+    row, owner = np.concatenate(sentences).astype(np.intp), np.concatenate(owners)
+    used, column = np.unique(np.concatenate(buckets), return_inverse=True)
+    del texts, sentences, buckets
     w, squares, bias_squares = np.zeros(len(used)), np.full(len(used), 1e-8), 1e-8
     for _ in range(epochs):
         z = bias + np.bincount(row, w[column], minlength=n)

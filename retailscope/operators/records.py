@@ -12,7 +12,7 @@ from retailscope.functions.labels import (
     membership_code,
     satisfaction_from_rating,
 )
-from retailscope.schema import FLOAT_FIELDS, ID_COLUMN, NON_ID_FIELDS, RECORD_FIELDS
+from retailscope.schema import FLOAT_FIELDS, ID_COLUMN, NON_ID_FIELDS
 
 
 def at_risk_customers(
@@ -25,11 +25,6 @@ def at_risk_customers(
     return df.where(is_at_risk(min_days=min_days, level_value=level))
 
 
-def project(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Keeps the named columns, in that order."""
-    return df.select(*columns)
-
-
 def complete_records(df: DataFrame, fields: list[str] = NON_ID_FIELDS) -> DataFrame:
     """Rows with a value in every one of ``fields``: no NULL, no NaN in a float.
 
@@ -81,11 +76,6 @@ def with_row_id(df: DataFrame, out: str = "row_id") -> DataFrame:
     return df.withColumn(out, F.monotonically_increasing_id())
 
 
-def record_columns(df: DataFrame) -> DataFrame:
-    """The 11 record fields, in export order."""
-    return df.select(*RECORD_FIELDS)
-
-
 def filter_by_label(df: DataFrame, column: str, value) -> DataFrame:
     """Rows of one cluster, one class or one anomaly flag."""
     return df.where(F.col(column) == F.lit(value))
@@ -106,8 +96,3 @@ def attach_scores(df: DataFrame, scores: DataFrame, key: list[str]) -> DataFrame
     key must identify a row on both sides (generated row ids do not).
     """
     return df.join(scores, key, "inner")
-
-
-def drop_columns(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Removes columns, such as an identifier that must not become a feature."""
-    return df.drop(*columns)

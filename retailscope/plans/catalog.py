@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import inspect
+
 from retailscope.plans import (
     anomalies,
     batch_report,
     classification,
     clustering,
+    customer_scores,
     exports,
     modelling,
     profiling,
@@ -14,18 +17,20 @@ from retailscope.plans import (
     streams,
 )
 
-_MODULES = [segment_reports, profiling, exports, streams, modelling, clustering, classification, anomalies, batch_report]
+_MODULES = [
+    segment_reports, profiling, exports, streams, modelling, clustering, classification, anomalies, customer_scores, batch_report,
+]
+_NOT_JOBS = {"message_stream"}  # gives a stream, which cannot be written as a table
 
 
 def jobs() -> dict:
-    """Public ``job(spark, data_dir)`` functions of the job modules, by name."""
+    """Functions of the job modules that need a session and a data folder only and return a table, by name."""
     found = {}
     for module in _MODULES:
-        for name in dir(module):
-            fn = getattr(module, name)
-            if name.startswith("_") or not callable(fn) or getattr(fn, "__module__", None) != module.__name__:
-                continue
-            params = list(getattr(fn, "__code__", None).co_varnames[:2]) if hasattr(fn, "__code__") else []
-            if params == ["spark", "data_dir"]:
-                found[name] = fn
+        for name, job in inspect.getmembers(module, inspect.isfunction):
+            signature = inspect.signature(job)
+            needed = [p.name for p in signature.parameters.values() if p.default is p.empty]
+            own = job.__module__ == module.__name__ and not name.startswith("_") and name not in _NOT_JOBS
+            if own and needed == ["spark", "data_dir"] and signature.return_annotation == "DataFrame":
+                found[name] = job
     return dict(sorted(found.items()))

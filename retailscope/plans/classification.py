@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailscope.operators import classification as clf
+from retailscope.operators import records
 from retailscope.plans.modelling import prepare
 
 
@@ -48,4 +49,5 @@ def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_label_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """(prediction, label) of every test row, as doubles."""
-    return clf.prediction_label_pairs(_predictions(spark, data_dir, "prediction_label_pairs"))
+    pairs = clf.prediction_label_pairs(_predictions(spark, data_dir, "prediction_label_pairs"))
+    return records.filter_not_null(pairs, ["prediction", "label"])

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from retailscope.operators import records, segments
 from retailscope.schema import RECORD_FIELDS
 from retailscope.sources import exports
-from retailscope.sources.tables import read_table
+from retailscope.sources.csv_files import read_customer_csv, write_customer_csv
+from retailscope.sources.tables import customer_snapshot, read_table
 from retailscope.workspace import run_dir
 
 EXPORT_LINES = "export_lines"
@@ -33,6 +34,13 @@ def load_customer_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("file_name", "line_no", *RECORD_FIELDS)
 
 
+def customer_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the customer table as CSV files with a header and reads them back as typed rows."""
+    path = f"{run_dir(spark, 'customer_csv_files')}/customers"
+    write_customer_csv(customer_snapshot(spark, data_dir).select(*RECORD_FIELDS), path)
+    return read_customer_csv(spark, path)
+
+
 def export_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of the export files that do not parse cleanly, with file and line."""
     split = exports.split_export_lines(read_table(spark, data_dir, EXPORT_LINES))
@@ -102,3 +110,11 @@ EXPORT_AT_RISK_SQL = f"""
 SELECT * FROM ({CUSTOMER_EXPORT_ROWS_SQL})
 WHERE days_since_last_purchase > 30 AND satisfaction_level = 'Unsatisfied'
 """
+
+# DuckDB SQL stating the rows that the CSV files hold: empty text is a missing value.
+CUSTOMER_CSV_ROWS_SQL = """
+SELECT customer_id, nullif(gender, '') AS gender, age, nullif(city, '') AS city, nullif(membership_type, '') AS membership_type,
+       total_spend, items_purchased, average_rating, discount_applied, days_since_last_purchase,
+       nullif(satisfaction_level, '') AS satisfaction_level
+FROM customer_snapshot
+"""

@@ -1,5 +1,8 @@
 """Customer CSV files read directly: a header row, empty fields as NULL.
 
+Text may hold anything, line breaks included, so a file is read by one task; the
+writer makes as many files as the table has partitions.
+
 The declared record schema is the default.  Type inference is available, but
 it costs an extra pass over the files and can disagree between files.
 """
@@ -16,6 +19,8 @@ def read_customer_csv(spark: SparkSession, path: str, infer_schema: bool = False
         spark.read.option("header", "true")
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
+        .option("multiLine", "true")
+        .option("maxCharsPerColumn", "-1")
         .option("nanValue", "NaN")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
@@ -25,10 +30,11 @@ def read_customer_csv(spark: SparkSession, path: str, infer_schema: bool = False
 
 
 def write_customer_csv(df: DataFrame, path: str) -> None:
-    """Writes records as CSV files with a header; NULL becomes an empty field
-    and padded text keeps its spaces."""
+    """Writes records as CSV files with a header; NULL and empty text become an
+    empty field, and all other text is kept as it is."""
     (
         df.write.option("header", "true")
+        .option("emptyValue", "")
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")

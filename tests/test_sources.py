@@ -1,11 +1,11 @@
 """CSV files, console sinks and small row operators."""
 
 import math
+import random
 
 from pyspark.sql import functions as F
 
 from retailscope.operators import records
-from retailscope.schema import RECORD_FIELDS
 from retailscope.sources.csv_files import read_customer_csv, write_customer_csv
 from retailscope.sources.tables import customer_snapshot
 from retailscope.streaming import queries as sq
@@ -62,8 +62,14 @@ def test_console_sinks_take_every_row(spark, scratch, capsys):
     assert "-- batch 7: 30 rows" in out and out.count("x" * 40) == 30
 
 
-def test_projection_helpers(spark):
-    df = records_df(spark, [record(customer_id=1)]).withColumn("extra", F.lit(1))
-    assert records.project(df, ["city", "customer_id"]).columns == ["city", "customer_id"]
-    assert "customer_id" not in records.drop_columns(df, ["customer_id"]).columns
-    assert records.record_columns(df).columns == RECORD_FIELDS
+def test_csv_round_trip_of_any_text(spark, scratch):
+    # Made-up texts for the test.
+    rng = random.Random(1)
+    pieces = ['"', '""', ",", "\\", "\n", "\r\n", "\r", " ", "\t", "null", "NaN", "é漢😀", "#", "a", "'", ";", '\\"']
+    texts = ["".join(rng.choices(pieces, k=rng.randint(1, 6))) for _ in range(800)] + ["null", "NaN", "city", "", None, " ", "x" * 200_000]
+    rows = [record(customer_id=i, city=t, gender=texts[-1 - i], total_spend=rng.choice([0.1 + i, float("nan"), None, 1e300])) for i, t in enumerate(texts)]
+    df = records_df(spark, rows).repartition(3)
+    write_customer_csv(df, f"{scratch}/csv")
+    back = {r["customer_id"]: tuple(r) for r in read_customer_csv(spark, f"{scratch}/csv").collect()}
+    expected = {r[0]: tuple(None if v == "" else v for v in r) for r in rows}
+    assert {k: repr(v) for k, v in back.items()} == {k: repr(v) for k, v in expected.items()}

@@ -11,6 +11,7 @@ from retailscope.plans import (
     clustering,
     customer_scores,
     exports,
+    history,
     modelling,
     profiling,
     segment_reports,
@@ -18,7 +19,8 @@ from retailscope.plans import (
 )
 
 _MODULES = [
-    segment_reports, profiling, exports, streams, modelling, clustering, classification, anomalies, customer_scores, batch_report,
+    segment_reports, profiling, exports, streams, modelling, clustering, classification, anomalies, customer_scores, history,
+    batch_report,
 ]
 _NOT_JOBS = {"message_stream"}  # gives a stream, which cannot be written as a table
 

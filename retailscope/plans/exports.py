@@ -58,7 +58,8 @@ def export_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB SQL stating what the jobs above return, with the same field pattern.
-_FIELD_PATTERN_SQL = exports.FIELD_PATTERN.replace("'", "''")
+# The reader's field pattern in the regular expressions that DuckDB knows.
+_FIELD_PATTERN_SQL = r',("(?:[^"]|"")*(?:"|$)|(?:[^,"][^,]*)?)'
 
 
 def _unquoted_sql(x: str) -> str:

@@ -1,6 +1,7 @@
 """Feature preprocessing, the split and the projection."""
 
 import numpy as np
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
 from retailscope.operators import features, projection, split
@@ -70,3 +71,10 @@ def test_pca_matches_numpy(spark, odd):
     for r in arr:
         want = (np.array(r["scaled_features"]) - mean) @ comps
         assert np.allclose(got[r["customer_id"]], want, atol=1e-6)
+
+
+def test_ties_between_labels_go_by_bytes(spark):
+    # U+FFFD sorts after the emoji in UTF-16 and before it in UTF-8.
+    values = ["\U0001f600", "�", "a"]
+    model = StringIndexer(inputCol="v", outputCol="i", stringOrderType="frequencyDesc").fit(spark.createDataFrame([(v,) for v in values], "v string"))
+    assert model.labels == sorted(values, key=str.encode)

@@ -36,13 +36,14 @@ def main(argv: list[str] | None = None) -> int:
         return 2
 
     from retailscope.session import build_session
+    from retailscope.streaming.queries import print_frame
 
     spark = build_session(args.master)
     result = catalog[args.job](spark, args.data)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     if args.show:
-        result.show(args.show, truncate=False)
+        print_frame(result, args.show)
     if not args.out and not args.show:
         result.write.format("noop").mode("overwrite").save()
     return 0

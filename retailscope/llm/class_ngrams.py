@@ -51,18 +51,40 @@ def count_tokens(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(count, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
+def frequent_tokens(counts: DataFrame, most: int) -> DataFrame:
+    """The tokens above some count, at most ``most`` of them.
+
+    The limit is found from a histogram of counts in steps of 12 percent, whose size
+    does not depend on the vocabulary's.
+    """
+    step = F.floor(F.log2("n") * 6)
+    least, taken = None, 0
+    for row in sorted(counts.groupBy(step.alias("step")).agg(F.min("n").alias("least"), F.count("*").alias("tokens")).collect(), reverse=True):
+        taken += row["tokens"]
+        if taken > most:
+            break
+        least = row["least"]
+    return counts.filter(F.col("n") >= F.lit(least))
+
+
+def ending_of(word: bytes, endings: int) -> int:
+    """Group of words with the same last three bytes."""
+    return zlib.crc32(word[-3:]) % endings
+
+
 class Vocabulary(dict):
-    """Number of each frequent word; other words get a negative number for their ending."""
+    """Number of each frequent word; other words get a negative number for their ending.
 
-    def __init__(self, words: list[bytes], endings: int):
-        super().__init__(zip(words, range(len(words))))
-        self.endings = endings
+    ``words`` holds the frequent words with line feeds between them, which no token
+    contains: jobs carry one piece of text, and each task makes its own dictionary.
+    """
 
-    def __reduce__(self):
-        return Vocabulary, (list(self), self.endings)
+    def __init__(self, words: bytes | None, endings: int):
+        super().__init__({} if words is None else {word: i for i, word in enumerate(words.split(b"\n"))})
+        self.endings = endings
 
     def __missing__(self, word: bytes) -> int:
-        return -1 - zlib.crc32(word[-3:]) % self.endings
+        return -1 - ending_of(word, self.endings)
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
@@ -73,26 +95,27 @@ def units_of(numbers: np.ndarray, units: np.ndarray) -> np.ndarray:
     return units[numbers]  # endings are negative and so count from the back
 
 
-def count_unit_pairs(documents: DataFrame, vocabulary: Vocabulary, units: np.ndarray) -> np.ndarray:
+def count_unit_pairs(documents: DataFrame, words: bytes | None, endings: int, units: np.ndarray) -> np.ndarray:
     """How often each unit follows each other one; texts start after an end."""
     n = int(units.max()) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = Vocabulary(words, endings)
         total = np.zeros(n * n, dtype=np.int64)
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
-                words = [END]
+                some = [END]
                 for text in batch["text"][first : first + 1000].to_pylist():
-                    words += tokens(text)
-                row = units_of(vocabulary.numbers(words), units)
+                    some += tokens(text)
+                row = units_of(vocabulary.numbers(some), units)
                 pairs, times = np.unique(row[:-1] * n + row[1:], return_counts=True)
                 total[pairs] += times
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(total[found])], ["pair", "n"])
 
-    counted = documents.select("text").mapInArrow(count, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    counted = documents.select("text").mapInArrow(count, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     matrix = np.zeros(n * n)
-    matrix[counted["pair"]] = counted["n"]
+    matrix[counted["pair"].to_numpy()] = counted["n"].to_numpy()
     return matrix.reshape(n, n)
 
 
@@ -145,10 +168,11 @@ def exchange_classes(pairs: np.ndarray, n_classes: int, rounds: int = 8) -> np.n
     return classes
 
 
-def class_sizes(counts: DataFrame, vocabulary: Vocabulary, classes: np.ndarray, n_classes: int) -> np.ndarray:
+def class_sizes(counts: DataFrame, words: bytes | None, endings: int, classes: np.ndarray, n_classes: int) -> np.ndarray:
     """Tokens plus distinct words of each class, over the whole count table."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = Vocabulary(words, endings)
         total = np.zeros(n_classes)
         for batch in batches:
             of_word = units_of(vocabulary.numbers(batch["token"].to_pylist()), classes)
@@ -181,23 +205,25 @@ def score_texts(
     """
     counts = written(count_tokens(training), "token-counts")
     n_train, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.orderBy(F.desc("n"), "token").limit(held_words).toPandas().sort_values(["n", "token"], ascending=[False, True])
-    vocabulary = Vocabulary([bytes(t) for t in frequent["token"]], endings)
-    log_counts = np.append(np.log10(frequent["n"].to_numpy(dtype=float) + 1), np.zeros(endings))
-
-    alone = min(moved_words, len(vocabulary))
+    frequent = frequent_tokens(counts, held_words).toArrow().sort_by([("n", "descending"), ("token", "ascending")])
+    log_counts = np.append(np.log10(frequent["n"].to_numpy() + 1.0), np.zeros(endings))
+    listed = frequent["token"].to_pylist()
+    held = b"\n".join(listed) if listed else None
+    alone = min(moved_words, len(listed))
     groups = alone + np.arange(endings)
-    by_ending = [-1 - vocabulary.__missing__(word) for word in list(vocabulary)[alone:]]
-    units = np.concatenate([np.arange(alone), groups[by_ending] if by_ending else [], groups[::-1]]).astype(np.int64)
-    pairs = count_unit_pairs(training, vocabulary, units)
+    by_ending = np.array([ending_of(word, endings) for word in listed[alone:]], dtype=np.int64)
+    units = np.concatenate([np.arange(alone), groups[by_ending], groups[::-1]])
+    del frequent, listed
+    pairs = count_unit_pairs(training, held, endings, units)
     classes = exchange_classes(pairs, n_classes)
     member = np.eye(n_classes)[classes]
     between = member.T @ pairs @ member + 1
     moves = np.log10(between / between.sum(axis=1, keepdims=True))
     class_of = classes[units]
-    in_class = -np.log10(class_sizes(counts, vocabulary, class_of, n_classes) + 1)
+    in_class = -np.log10(class_sizes(counts, held, endings, class_of, n_classes) + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = Vocabulary(held, endings)
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             summaries, rare = [], []

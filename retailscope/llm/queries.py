@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailscope.llm import class_ngrams, decontamination, html_text, licences, near_duplicates, nearest_neighbours, packing, quality, toxicity, web_archive
+from retailscope.llm import (
+    class_ngrams,
+    decontamination,
+    html_text,
+    licences,
+    near_duplicates,
+    nearest_neighbours,
+    packing,
+    quality,
+    toxicity,
+    web_archive,
+)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailscope.llm.store import broadcast_if_small, written
-
-MAX_BROADCAST_ROWS = 100_000
+from retailscope.llm.store import written
 
 
 def _smallest_neighbour(edges: DataFrame) -> DataFrame:
@@ -17,7 +15,7 @@ def _smallest_neighbour(edges: DataFrame) -> DataFrame:
     them in a join that Spark can split, and not in one group.
     """
     least = written(edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root")), "components")
-    return edges.join(broadcast_if_small(least, MAX_BROADCAST_ROWS), "a")
+    return edges.join(least, "a")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -31,8 +29,7 @@ def components(edges: DataFrame) -> DataFrame:
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _smallest_neighbour(both).filter("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
-        down = large.filter("a != b").distinct()
-        down = written(down.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), "components")
+        down = written(large.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), "components")
         small = _smallest_neighbour(down)
         links = small.select(F.col("b").alias("a"), F.col("root").alias("b")).union(small.select("a", F.col("root").alias("b")))
         edges = written(links.filter("a != b").distinct(), "components")

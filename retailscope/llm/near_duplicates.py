@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,38 +44,45 @@ def text_shingles(text: str | None) -> np.ndarray:
 
 
 def sign_documents(documents: DataFrame) -> DataFrame:
-    """(doc_id, text_key, node, bands, shingles) per row; node names the shingle set."""
+    """(row, doc_id, text_key, content, bands, shingles) per row; equal shingle sets have equal content."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 40
         for batch in batches:
-            nodes, bands, shingles = [], [], []
+            contents, bands, shingles = [], [], []
             for text in batch["text"].to_pylist():
                 elements = text_shingles(text)
                 signature = dart_signature(elements, np.ones(len(elements)), BANDS * BANDrowS)
-                nodes.append(hashlib.blake2b(elements.tobytes(), digest_size=16).digest())
+                contents.append(hashlib.blake2b(elements.tobytes(), digest_size=16).digest())
                 bands.append(band_hashes(signature, BANDS).view(np.int64))
                 shingles.append(np.unique((elements >> np.uint64(32)).astype(np.uint32)).tobytes())
+            rows = pa.array(range(first, first + batch.num_rows), pa.int64())
+            first += batch.num_rows
+            made = [pa.array(contents, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(shingles, pa.binary())]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text_key"], pa.array(nodes, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(shingles, pa.binary())],
-                ["doc_id", "text_key", "node", "bands", "shingles"],
+                [rows, batch["doc_id"], batch["text_key"], *made], ["row", "doc_id", "text_key", "content", "bands", "shingles"]
             )
 
     rows = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
-    return rows.mapInArrow(sign, "doc_id long, text_key long, node binary, bands array<long>, shingles binary")
+    return rows.mapInArrow(sign, "row long, doc_id long, text_key long, content binary, bands array<long>, shingles binary")
 
 
-def candidate_groups(signed: DataFrame) -> DataFrame:
-    """(node, root) of the nodes that buckets connect with others."""
-    buckets = signed.groupBy("node").agg(F.any_value("bands").alias("bands")).select("node", F.explode("bands").alias("bucket"))
-    buckets = written(buckets, "near-duplicate-buckets")
+def candidate_groups(signed: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, root) of the nodes that buckets connect with others.
+
+    A bucket's rows find its least node in a join, which can split a large bucket.
+    Nodes and leaders grow with the corpus, so they are never broadcast.
+    """
+    of_nodes = signed.join(nodes.hint("merge"), signed["row"] == nodes["node"], "left_semi")
+    buckets = written(of_nodes.select(F.col("row").alias("node"), F.explode("bands").alias("bucket")), "near-duplicate-buckets")
     leaders = buckets.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
     leaders = written(leaders.filter("leader != last").select("bucket", "leader"), "near-duplicate-leaders")
-    return components(buckets.join(leaders, "bucket").select(F.col("node").alias("a"), F.col("leader").alias("b")))
+    return components(buckets.join(leaders.hint("merge"), "bucket").select(F.col("node").alias("a"), F.col("leader").alias("b")))
 
 
 def linked_pairs(sets: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
     """Pairs of sorted sets at least so similar, as many as connect all that are linked."""
-    sizes = np.array([len(s) for s in sets], dtype=np.float32)
+    sizes = np.array([len(s) for s in sets], dtype=np.float64)
     elements, inverse, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = counts > 1
     column = (np.cumsum(shared) - 1)[inverse]
@@ -88,7 +96,7 @@ def linked_pairs(sets: list[np.ndarray], similarity: float) -> list[tuple[int, i
         has = np.zeros((len(sets), min(_COLUMNS_AT_ONCE, int(shared.sum()) - first)), dtype=np.float32)
         has[row[a:b], column[a:b] - first] = 1
         common += has @ has.T
-    linked = common >= similarity * (sizes[:, None] + sizes - common) - 1e-3
+    linked = common >= similarity * (sizes[:, None] + sizes - common) - 1e-6
     pairs, seen = [], np.zeros(len(sets), dtype=bool)
     for start in range(len(sets)):
         queue = [] if seen[start] else [start]
@@ -106,7 +114,7 @@ def verified_links(signed: DataFrame, groups: DataFrame) -> DataFrame:
     """(a, b) links that hold exactly, enough of them to connect each class."""
     blocks = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = written(groups.join(written(blocks, "near-duplicate-blocks"), "root"), "near-duplicate-groups")
-    sets = signed.join(placed, "node").groupBy("root", "node", "blocks").agg(F.any_value("shingles").alias("shingles"))
+    sets = signed.join(placed.hint("merge"), signed["row"] == placed["node"])
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     tasks = sets.withColumn("own", own).withColumn("other", other)
@@ -114,12 +122,12 @@ def verified_links(signed: DataFrame, groups: DataFrame) -> DataFrame:
     def compare(block: pa.Table) -> pa.Table:
         nodes = block["node"].to_pylist()
         pairs = linked_pairs([np.frombuffer(s, np.uint32) for s in block["shingles"].to_pylist()], SIMILARITY)
-        return pa.table({k: pa.array([nodes[p[i]] for p in pairs], pa.binary()) for i, k in enumerate("ab")})
+        return pa.table({k: pa.array([nodes[p[i]] for p in pairs], pa.int64()) for i, k in enumerate("ab")})
 
     return (
         tasks.select("root", "node", "shingles", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
         .groupBy("root", "low", "high")
-        .applyInArrow(compare, "a binary, b binary")
+        .applyInArrow(compare, "a long, b long")
     )
 
 
@@ -130,28 +138,28 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     texts without a single character are copies of each other.  Rows that repeat both
     doc_id and text are marked alike.
     """
-    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")  # null ids come last
     signed = written(sign_documents(documents), "near-duplicate-signatures")
-    links = verified_links(signed, candidate_groups(signed))
-    classes = components(links)
-    nodes = signed.groupBy("node").agg(F.min(row).alias("first"), F.count("*").alias("rows"))
-    rooted = written(
-        nodes.join(classes, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "first", "rows"), "near-duplicate-nodes"
+    named = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")  # null ids come last
+    nodes = written(
+        signed.groupBy("content").agg(F.min("row").alias("node"), F.min(named).alias("first"), F.count("*").alias("rows")), "near-duplicate-nodes"
     )
+    classes = components(verified_links(signed, candidate_groups(signed, nodes)))
+    rooted = written(nodes.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node")), "near-duplicate-nodes")
     of_class = rooted.groupBy("root").agg(F.min("first").alias("first"), F.sum("rows").alias("class_size"))
-    by_node = written(rooted.select("node", "root").join(written(of_class, "near-duplicate-classes"), "root"), "near-duplicate-nodes")
-    return signed.select("doc_id", "text_key", "node").join(by_node, "node").select(
+    of_content = written(rooted.select("content", "root").join(written(of_class, "near-duplicate-classes"), "root"), "near-duplicate-nodes")
+    return signed.select("doc_id", "text_key", "content").join(of_content, "content").select(
         "doc_id",
         "text_key",
         F.col("first.doc_id").alias("class_id"),
         "class_size",
-        row.eqNullSafe(F.col("first")).alias("represents"),
+        named.eqNullSafe(F.col("first")).alias("represents"),
     )
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
     """The rows of ``documents`` that represent their class, each once."""
-    kept = near_duplicate_classes(documents).filter("represents").select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")).distinct()
+    of_class = near_duplicate_classes(documents).filter("represents")
+    kept = of_class.select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")).distinct()
     key = "near_duplicate_text_key"
     keyed = documents.withColumn(key, F.xxhash64("text"))
     same = keyed["doc_id"].eqNullSafe(kept["kept_id"]) & (keyed[key] == kept["kept_key"])

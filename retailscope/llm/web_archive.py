@@ -125,7 +125,7 @@ def write_packages(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:
     return written(ready.mapInArrow(write, "path string, records long"), "web-archive-packages")
 
 
-def read_packages(packages: DataFrame, folder: str, range_bytes: int = 8 << 20) -> DataFrame:
+def read_packages(packages: DataFrame, folder: str, range_bytes: int = 16 << 20) -> DataFrame:
     """The records of all packages, read in ranges of about ``range_bytes``; a row for each."""
 
     def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,8 +161,9 @@ def read_packages(packages: DataFrame, folder: str, range_bytes: int = 8 << 20)
                         at += length
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    found = packages.mapInArrow(ranges, "path string, start long, lengths array<long>")
-    return found.repartition("path", "start").mapInArrow(read, RESULT)
+    found = written(packages.mapInArrow(ranges, "path string, start long, lengths array<long>"), "web-archive-ranges")
+    # Their rows are small and their files are not: a task for each range, which Spark would else put together.
+    return found.repartition(max(1, found.count()), "path", "start").mapInArrow(read, RESULT)
 
 
 def archive_pages(pages: DataFrame) -> DataFrame:

@@ -10,11 +10,11 @@ from __future__ import annotations
 import struct
 from typing import BinaryIO, NamedTuple
 
-_END = struct.Struct("<4s4H2LH")
-_END64 = struct.Struct("<4sQ2H2L4Q")
-_LOCATOR = struct.Struct("<4sLQL")
-_ENTRY = struct.Struct("<4s6H3L5H2L")
-_LOCAL = struct.Struct("<4s5H3L2H")
+_END = "<4s4H2LH"
+_END64 = "<4sQ2H2L4Q"
+_LOCATOR = "<4sLQL"
+_ENTRY = "<4s6H3L5H2L"
+_LOCAL = "<4s5H3L2H"
 _MAX16, _MAX32 = 0xFFFF, 0xFFFFFFFF
 
 
@@ -36,20 +36,20 @@ def read_range(file: BinaryIO, offset: int, length: int) -> bytes:
 
 def _directory(file: BinaryIO, size: int) -> tuple[int, int, int]:
     """Offset and size of the central directory, and how far all offsets are shifted by data before the archive."""
-    tail_at = max(0, size - _END.size - _MAX16)
+    tail_at = max(0, size - struct.calcsize(_END) - _MAX16)
     tail = read_range(file, tail_at, size - tail_at)
     at = tail.rfind(b"PK\5\6")
-    if at < 0 or len(tail) - at < _END.size:
+    if at < 0 or len(tail) - at < struct.calcsize(_END):
         raise ValueError("not a ZIP file")
-    *_, length, offset, _ = _END.unpack_from(tail, at)
+    *_, length, offset, _ = struct.unpack_from(_END, tail, at)
     end = tail_at + at
-    if end >= _LOCATOR.size:
-        mark, _, end64, _ = _LOCATOR.unpack(read_range(file, end - _LOCATOR.size, _LOCATOR.size))
+    if end >= struct.calcsize(_LOCATOR):
+        mark, _, end64, _ = struct.unpack(_LOCATOR, read_range(file, end - struct.calcsize(_LOCATOR), struct.calcsize(_LOCATOR)))
         if mark == b"PK\6\7":
-            record_at = end - _LOCATOR.size - _END64.size
+            record_at = end - struct.calcsize(_LOCATOR) - struct.calcsize(_END64)
             if read_range(file, record_at, 4) != b"PK\6\6":
                 record_at = end64  # the record has an extra part
-            *_, length, offset = _END64.unpack(read_range(file, record_at, _END64.size))
+            *_, length, offset = struct.unpack(_END64, read_range(file, record_at, struct.calcsize(_END64)))
             end = record_at
     return end - length, length, end - length - offset
 
@@ -71,13 +71,13 @@ def members(file: BinaryIO, size: int) -> list[Member]:
     start, length, shift = _directory(file, size)
     directory, at, found = read_range(file, start, length), 0, []
     while at < length:
-        mark, _, _, flags, method, _, _, _, packed, full, n_name, n_extra, n_comment, _, _, _, header = _ENTRY.unpack_from(directory, at)
+        mark, _, _, flags, method, _, _, _, packed, full, n_name, n_extra, n_comment, _, _, _, header = struct.unpack_from(_ENTRY, directory, at)
         if mark != b"PK\1\2":
             raise ValueError("the ZIP directory is damaged")
-        at += _ENTRY.size
+        at += struct.calcsize(_ENTRY)
         name = directory[at : at + n_name].decode("utf-8" if flags & 0x800 else "cp437")
         _, packed, header = _wide(directory[at + n_name : at + n_name + n_extra], [full, packed, header])
         at += n_name + n_extra + n_comment
-        *_, name_length, extra_length = _LOCAL.unpack(read_range(file, header + shift, _LOCAL.size))
-        found.append(Member(name, method == 0, header + shift + _LOCAL.size + name_length + extra_length, packed))
+        *_, name_length, extra_length = struct.unpack(_LOCAL, read_range(file, header + shift, struct.calcsize(_LOCAL)))
+        found.append(Member(name, method == 0, header + shift + struct.calcsize(_LOCAL) + name_length + extra_length, packed))
     return found

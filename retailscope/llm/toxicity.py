@@ -4,6 +4,10 @@ Only whole documents carry labels, so the model learns by multiple instances: a
 document is a bag of sentences, each sentence gets a probability from its words,
 and the document's probability is their noisy-or, 1 - prod(1 - p).  One bad
 sentence is then enough, and the fitted sentence scores point at it.
+
+Labels without any telling sentence are explained by one leak probability per
+document.  A sentence counts only for what its words add to the background, so
+the length of a text says nothing about it.
 """
 
 from __future__ import annotations
@@ -19,6 +23,8 @@ from retailscope.llm.supervision import held_out, sample_texts, training_labels
 from retailscope.llm.words import IS_WORD_BYTE, hash_spans, runs, text_bytes
 
 BUCKET_BITS = 18
+#: Log-odds of a sentence before its words are read.
+BACKGROUND = -9.0
 _ENDS = np.zeros(256, dtype=bool)
 _ENDS[[ord(c) for c in ".!?\n"]] = True
 
@@ -27,10 +33,15 @@ RESULT = "score double, n_offending int, worst_sentence string"
 
 @dataclass
 class ToxicityModel:
-    """Log-odds of a sentence: ``bias`` plus the weights of its distinct words."""
+    """Weights of words, never negative, and the log-odds that a document without telling words is toxic."""
 
     weights: np.ndarray
-    bias: float
+    leak: float
+
+
+def added_odds(raised: np.ndarray) -> np.ndarray:
+    """-log(1 - p) of sentences whose words raise the background log-odds by ``raised``; 0 where nothing does."""
+    return np.logaddexp(0, BACKGROUND + raised) - np.logaddexp(0, BACKGROUND)
 
 
 def sentence_words(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -44,21 +55,30 @@ def sentence_words(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return pairs >> BUCKET_BITS, pairs & ((1 << BUCKET_BITS) - 1), np.append(stops, len(data))
 
 
-def fit_noisy_or(
-    bags: list[tuple[str, int]], epochs: int = 200, rate: float = 1.0, l1: float = 2e-4, min_documents: int = 5
-) -> ToxicityModel:
-    """Fit sentence weights from document labels by gradient steps on the likelihood.
+def telling_words(in_texts: np.ndarray, in_toxic: np.ndarray, share: float, min_documents: int) -> np.ndarray:
+    """Which words toxic documents hold more often than chance explains.
+
+    ``share`` of all documents are toxic.  By the Chernoff bound, less than one of all
+    tested words passes by chance; frequent words of any text do not pass.
+    """
+    tested = in_texts >= min_documents
+    rate = in_toxic / np.maximum(in_texts, 1)
+    divergence = sum(p * np.log(np.maximum(p, 1e-12) / q) for p, q in ((rate, share), (1 - rate, 1 - share)))
+    return tested & (rate > share) & (in_texts * divergence > np.log(max(tested.sum(), 1)))
+
+
+def fit_noisy_or(bags: list[tuple[str, int]], epochs: int = 400, rate: float = 1.0, min_documents: int = 5) -> ToxicityModel:
+    """Fit word weights and the leak from document labels by gradient steps on the likelihood.
 
-    Words in fewer than ``min_documents`` texts get no weight, and the L1 penalty
-    removes the weights that single labels would otherwise explain themselves with.
-    Without examples of both labels the score is 0.
+    Only telling words in at least ``min_documents`` texts get a weight.  Without
+    examples of both labels the score is 0.
     """
     texts = {t: y for t, y in bags}
     y = np.array(list(texts.values()), dtype=float)
-    weights, bias = np.zeros(1 << BUCKET_BITS), -7.0
+    weights, leak = np.zeros(1 << BUCKET_BITS), -3.0
     if not (y.any() and (y == 0).any()):
         return ToxicityModel(weights, -50.0)
-    in_texts = np.zeros(len(weights), dtype=np.int32)
+    in_texts, in_toxic = np.zeros((2, len(weights)), dtype=np.int32)
     sentences, buckets, owners, n = [], [], [], 0
     for i, text in enumerate(texts):
         s, b, _ = sentence_words(text)
@@ -66,30 +86,31 @@ def fit_noisy_or(
         sentences.append((s + n).astype(np.int32))
         buckets.append(b.astype(np.int32))
         owners.append(np.full(len(distinct), i))
-        in_texts[np.unique(b)] += 1
+        b = np.unique(b)
+        in_texts[b] += 1
+        in_toxic[b] += int(y[i] > 0)
         n += len(distinct)
+    telling = telling_words(in_texts, in_toxic, (y > 0).mean(), min_documents)
     for i, b in enumerate(buckets):
-        known = in_texts[b] >= min_documents
-        sentences[i], buckets[i] = sentences[i][known], b[known]
+        sentences[i], buckets[i] = sentences[i][telling[b]], b[telling[b]]
     row, owner = np.concatenate(sentences).astype(np.intp), np.concatenate(owners)
     used, column = np.unique(np.concatenate(buckets), return_inverse=True)
     del texts, sentences, buckets
-    w, squares, bias_squares = np.zeros(len(used)), np.full(len(used), 1e-8), 1e-8
+    w, squares, leak_squares = np.zeros(len(used)), np.full(len(used), 1e-8), 1e-8
     for _ in range(epochs):
-        z = bias + np.bincount(row, w[column], minlength=n)
-        odds = np.bincount(owner, np.logaddexp(0, z), minlength=len(y))  # -log(1 - P)
+        raised = np.bincount(row, w[column], minlength=n)
+        odds = np.logaddexp(0, leak) + np.bincount(owner, added_odds(raised), minlength=len(y))  # -log(1 - P)
         slope = np.where(y > 0, -1 / np.expm1(np.maximum(odds, 1e-9)), 1.0)
         slope = np.clip(slope, -50, 1) / len(y)
-        g = slope[owner] / (1 + np.exp(-z))
+        g = slope[owner] / (1 + np.exp(-BACKGROUND - raised))
         gw = np.bincount(column, g[row], minlength=len(used))
         squares += gw**2
-        step = rate / np.sqrt(squares)
-        w -= step * gw
-        w = np.sign(w) * np.maximum(np.abs(w) - step * l1, 0)
-        bias_squares += g.sum() ** 2
-        bias -= rate * g.sum() / np.sqrt(bias_squares)
+        w = np.maximum(w - rate * gw / np.sqrt(squares), 0)
+        g_leak = slope.sum() / (1 + np.exp(-leak))
+        leak_squares += g_leak**2
+        leak -= rate * g_leak / np.sqrt(leak_squares)
     weights[used] = w
-    return ToxicityModel(weights, float(bias))
+    return ToxicityModel(weights, float(leak))
 
 
 def score_text(model: ToxicityModel, text: str | None, offending: float = 0.5) -> tuple[float, int, str | None]:
@@ -97,13 +118,12 @@ def score_text(model: ToxicityModel, text: str | None, offending: float = 0.5) -
     sentence, bucket, ends = sentence_words(text)
     if not len(sentence):
         return 0.0, 0, None
-    z = model.bias + np.bincount(sentence, model.weights[bucket])
-    z[np.bincount(sentence) == 0] = -np.inf
-    score = -np.expm1(-np.logaddexp(0, z).sum())
-    bad = int((z >= np.log(offending / (1 - offending))).sum())
+    odds = added_odds(np.bincount(sentence, model.weights[bucket]))
+    score = -np.expm1(-np.logaddexp(0, model.leak) - odds.sum())
+    bad = int((odds >= -np.log1p(-offending)).sum())
     if not bad:
         return float(score), 0, None
-    worst = int(z.argmax())
+    worst = int(odds.argmax())
     start = ends[worst - 1] + 1 if worst else 0
     raw = text.encode("utf-8", "surrogatepass")[start : ends[worst] + 1]
     return float(score), bad, raw.decode("utf-8", "replace").strip()

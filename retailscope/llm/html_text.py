@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 _MARKUP = re.compile(
     r"<!--.*?(?:--!?>|\Z)"
+    r"|<(?:svg|math)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*+(?<=/)>"
     r"|<(?P<raw>script|style|noscript|template|textarea|title|select|svg|math|iframe|object|canvas)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*+>.*?(?:</(?P=raw)\b[^>]*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>"
     r"|</?[a-z!?/][^>]*>",

@@ -25,6 +25,11 @@ def test_page_without_article_element():
     assert main_text(page, TREE) == f"{long}\nShort one.\n{long}"
 
 
+def test_text_after_a_self_closed_icon():
+    page = "<article><p>Before <svg class='a>b' width=\"9\" /> after.</p><math/><p>Next.</p><svg><text>no</text></svg><p>Last.</p></article>"
+    assert main_text(page, TREE) == "Before after.\nNext.\nLast."
+
+
 def test_rows_stay_whole(spark):
     article = "<article>" + "<p>word</p>" * 20_000
     rows = [(1, "u", article), (1, "u", article), (2, None, None), (None, "v", ""), (3, "w", "<"), (4, "x", "<!-- open"), (5, "y", "<p class='" + "<p " * 9999)]

@@ -3,8 +3,9 @@
 Words are put into classes, and a text's probability is the product of class
 transitions and of words given their class.  Exchange clustering finds the classes:
 each word in turn moves to the class that raises the likelihood of the training
-corpus most.  Frequent words move alone; the many rare ones move together with all
-words of the same ending, so every word has a class however large the vocabulary is.
+corpus most.  The most frequent words move alone, all others first together with the words
+of the same ending.  Then each of those that is seen often enough gets the class that
+the classes around it make likeliest, and only rare and unseen words keep their ending's.
 
 Word counts stay in a table of the whole corpus.  Workers hold the counts of the most
 frequent words, and the rest of a text's words meet the table in a join, where no
@@ -27,6 +28,7 @@ from retailscope.llm.store import written
 
 END = b""  # no token is empty, so this one ends each text
 COUNTED_AT_ONCE = 400_000
+WORDS_PER_ROW = 50
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -95,9 +97,8 @@ def units_of(numbers: np.ndarray, units: np.ndarray) -> np.ndarray:
     return units[numbers]  # endings are negative and so count from the back
 
 
-def count_unit_pairs(documents: DataFrame, words: bytes | None, endings: int, units: np.ndarray) -> np.ndarray:
-    """How often each unit follows each other one; texts start after an end."""
-    n = int(units.max()) + 1
+def count_unit_pairs(documents: DataFrame, words: bytes | None, endings: int, units: np.ndarray, n: int) -> np.ndarray:
+    """How often each of ``n`` units follows each other one; texts start after an end."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(words, endings)
@@ -168,6 +169,58 @@ def exchange_classes(pairs: np.ndarray, n_classes: int, rounds: int = 8) -> np.n
     return classes
 
 
+def likeliest_classes(
+    documents: DataFrame, words: bytes, endings: int, class_of: np.ndarray, between: np.ndarray, moved_words: int, least: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the held words after the first ``moved_words`` that occur ``least`` times, and the likeliest class of each.
+
+    ``between`` counts how often each class follows each other one.  Tasks exchange the
+    counts of a few words as one row, so that rows stay few and small.
+    """
+    n_classes, n_words = len(between), len(class_of) - endings
+    width = 2 * n_classes  # classes before a word, then those after it
+    after = np.log((between + 1) / (between + 1).sum(axis=1, keepdims=True))
+    fit = np.vstack([after, after.T])
+    size = np.log(between.sum(axis=0) + 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = Vocabulary(words, endings)
+        total = np.zeros(n_words * width, dtype=np.int32)
+        for batch in batches:
+            for first in range(0, batch.num_rows, 1000):
+                some = [END]
+                for text in batch["text"][first : first + 1000].to_pylist():
+                    some += tokens(text)
+                numbers = vocabulary.numbers(some)
+                classes = class_of[numbers]
+                at = np.flatnonzero(numbers[1:-1] >= moved_words) + 1
+                cells = numbers[at] * width
+                cells, times = np.unique(np.concatenate([cells + classes[at - 1], cells + n_classes + classes[at + 1]]), return_counts=True)
+                total[cells] += times.astype(np.int32)
+        found = np.flatnonzero(total)
+        group, cell = np.divmod(found, WORDS_PER_ROW * width)
+        groups, starts = np.unique(group, return_index=True)
+        parts = [[part.astype(np.int32).tobytes() for part in np.split(x, starts[1:])] if len(groups) else [] for x in (cell, total[found])]
+        yield pa.RecordBatch.from_arrays([pa.array(groups, pa.int32()), *(pa.array(x, pa.binary()) for x in parts)], ["words", "cells", "times"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for group, cells, times in zip(*(column.to_pylist() for column in batch.columns)):
+                total = totals.setdefault(group, np.zeros(WORDS_PER_ROW * width, dtype=np.int64))
+                total[np.frombuffer(cells, np.int32)] += np.frombuffer(times, np.int32)
+        for group, total in totals.items():
+            around = total.reshape(WORDS_PER_ROW, width)
+            seen = around[:, :n_classes].sum(axis=1)
+            best = (around @ fit - seen[:, None] * size).argmax(axis=1)
+            enough = np.flatnonzero(seen >= least)
+            yield pa.RecordBatch.from_arrays([pa.array(group * WORDS_PER_ROW + enough, pa.int32()), pa.array(best[enough], pa.int32())], ["word", "class"])
+
+    counted = documents.select("text").mapInArrow(count, "words int, cells binary, times binary")
+    chosen = counted.repartition("words").mapInArrow(choose, "word int, class int").toArrow()
+    return chosen["word"].to_numpy(), chosen["class"].to_numpy()
+
+
 def class_sizes(counts: DataFrame, words: bytes | None, endings: int, classes: np.ndarray, n_classes: int) -> np.ndarray:
     """Tokens plus distinct words of each class, over the whole count table."""
 
@@ -192,6 +245,7 @@ def score_texts(
     moved_words: int = 1000,
     endings: int = 250,
     held_words: int = 200_000,
+    least_seen: int = 10,
 ) -> DataFrame:
     """log10 probability of every text under the class model and under plain word counts.
 
@@ -201,7 +255,8 @@ def score_texts(
     input row; a null text counts as empty and has the end as its only token.
 
     ``moved_words`` frequent words and ``endings`` groups of others are clustered into
-    ``n_classes``; ``held_words`` counts are held by each worker.
+    ``n_classes``; ``held_words`` counts are held by each worker, and those of them
+    that occur ``least_seen`` times have a class of their own choice.
     """
     counts = written(count_tokens(training), "token-counts")
     n_train, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -214,12 +269,17 @@ def score_texts(
     by_ending = np.array([ending_of(word, endings) for word in listed[alone:]], dtype=np.int64)
     units = np.concatenate([np.arange(alone), groups[by_ending], groups[::-1]])
     del frequent, listed
-    pairs = count_unit_pairs(training, held, endings, units)
+    pairs = count_unit_pairs(training, held, endings, units, alone + endings)
     classes = exchange_classes(pairs, n_classes)
+    class_of = classes[units]
     member = np.eye(n_classes)[classes]
-    between = member.T @ pairs @ member + 1
+    between = member.T @ pairs @ member
+    if alone < len(class_of) - endings:
+        placed, best = likeliest_classes(training, held, endings, class_of, between, alone, least_seen)
+        class_of[placed] = best
+        between = count_unit_pairs(training, held, endings, class_of, n_classes)
+    between += 1
     moves = np.log10(between / between.sum(axis=1, keepdims=True))
-    class_of = classes[units]
     in_class = -np.log10(class_sizes(counts, held, endings, class_of, n_classes) + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

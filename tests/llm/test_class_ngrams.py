@@ -63,3 +63,14 @@ def test_rare_words_meet_the_table(spark):
         for n in (10_000, 10)
     )
     assert np.allclose(all_held, few_held)
+
+
+def test_words_of_one_ending_get_classes_by_context(spark):
+    from retailscope.llm.class_ngrams import score_texts
+
+    rng = random.Random(4)
+    texts = [(i, " ".join(f"{'nv'[j % 2]}{rng.randrange(200)}x" for j in range(40))) for i in range(500)]
+    df = spark.createDataFrame(texts, "doc_id long, text string")
+    out = score_texts(df, df, n_classes=4, moved_words=10, endings=1).collect()
+    gain = sum(r.score - r.base_score for r in out) / sum(r.n_tokens for r in out)
+    assert gain > 0.6 * math.log10(2)  # nouns and verbs alternate, so knowing them halves the choice at each step

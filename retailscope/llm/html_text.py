@@ -34,6 +34,7 @@ _BLOCKS = set(
 #: Blocks that a page may leave open; the next block ends them.
 _SELF_ENDING = set("p li dt dd tr td th hr option h1 h2 h3 h4 h5 h6 html body head thead tbody tfoot caption".split())
 _FURNITURE_TAGS = set("nav footer aside form menu dialog button fieldset".split())
+_ALWAYS_FURNITURE = _FURNITURE_TAGS - {"form", "fieldset"} | {"header"}
 _ARTICLE_TAGS = {"article", "main"}
 _NAMES = re.compile(r"\b(class|id|role|itemprop|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -79,6 +80,18 @@ class Block:
     article: int
 
 
+@dataclass
+class Element:
+    """An element with its marks, the number of the one around it, and its words outside links."""
+
+    tag: str
+    furniture: int
+    article: int
+    parent: int
+    words: float = 0.0
+    article_words: float = 0.0
+
+
 def _kind(tag: str, attributes: str) -> tuple[int, int]:
     """Whether an element starts page furniture, and whether it starts an article."""
     names = {p.lower() for m in _NAMES.finditer(attributes) for p in _NAME_PARTS.findall(m[2] or m[3] or m[4] or "")} if "=" in attributes else set()
@@ -86,10 +99,40 @@ def _kind(tag: str, attributes: str) -> tuple[int, int]:
     return int(furniture), int(not furniture and (tag in _ARTICLE_TAGS or bool(names & _ARTICLE_NAMES)))
 
 
+def mark_blocks(blocks: list[Block], elements: list[Element], inside: list[int]) -> None:
+    """Pass the marks of elements on to the blocks in them.
+
+    A form or a named element is no furniture if it holds most of the page's text, or
+    mostly an article, unless the page has an article elsewhere.
+    """
+    in_article = [False] * len(elements)
+    for i, e in enumerate(elements):
+        in_article[i] = bool(e.article) or e.tag in _ARTICLE_TAGS or (i > 0 and in_article[e.parent])
+    for block, i in zip(blocks, inside):
+        words = len(block.text.split()) * (1 - block.links)
+        elements[i].words += words
+        elements[i].article_words += words * in_article[i]
+    for e in reversed(elements[1:]):
+        elements[e.parent].words += e.words
+        elements[e.parent].article_words += e.article_words
+    page = elements[0]
+    for e in elements[1:]:
+        if e.furniture and e.tag not in _ALWAYS_FURNITURE and 10 * (page.article_words - e.article_words) <= page.words:
+            if 2 * e.words > page.words or 2 * e.article_words > e.words:
+                e.furniture, e.article = 0, int(e.tag in _ARTICLE_TAGS)
+        e.furniture |= elements[e.parent].furniture
+        e.article |= elements[e.parent].article
+    for block, i in zip(blocks, inside):
+        block.furniture |= elements[i].furniture
+        block.article |= elements[i].article
+
+
 def text_blocks(page: str | None) -> list[Block]:
     """Blocks of text in page order, with references decoded and white space reduced to single spaces."""
     blocks: list[Block] = []
-    open_elements: list[tuple[str, int, int]] = []
+    elements: list[Element] = [Element("", 0, 0, -1)]
+    open_elements: list[int] = [0]
+    inside: list[int] = []  # the innermost element of each block
     own = (0, 0)  # of a block that needs no end tag
     parts: list[tuple[str, bool]] = []
     in_link, at = False, 0
@@ -99,9 +142,8 @@ def text_blocks(page: str | None) -> list[Block]:
         text = " ".join(html.unescape("".join(t for t, _ in parts)).split())
         if text:
             linked = sum(len(html.unescape(t).split()) for t, link in parts if link)
-            furniture = sum(e[1] for e in open_elements) + own[0]
-            article = any(e[2] for e in open_elements) or own[1]
-            blocks.append(Block(text, min(1.0, linked / len(text.split())), int(furniture > 0), int(article)))
+            blocks.append(Block(text, min(1.0, linked / len(text.split())), *own))
+            inside.append(open_elements[-1])
         parts.clear()
 
     for m in _MARKUP.finditer(page):
@@ -120,14 +162,16 @@ def text_blocks(page: str | None) -> list[Block]:
                 own = (0, 0) if m["end"] else _kind(tag, m["attributes"])
             elif not m["end"]:
                 furniture, article = _kind(tag, m["attributes"])
-                if tag == "header" and not any(e[2] for e in open_elements):
+                if tag == "header" and not any(elements[e].article or elements[e].tag in _ARTICLE_TAGS for e in open_elements):
                     furniture, article = 1, 0
-                open_elements.append((tag, furniture, article))
-            elif any(e[0] == tag for e in open_elements):
-                while open_elements.pop()[0] != tag:
+                elements.append(Element(tag, furniture, article, open_elements[-1]))
+                open_elements.append(len(elements) - 1)
+            elif any(elements[e].tag == tag for e in open_elements):
+                while elements[open_elements.pop()].tag != tag:
                     pass
     parts.append((page[at:], in_link))
     close()
+    mark_blocks(blocks, elements, inside)
     return blocks
 
 

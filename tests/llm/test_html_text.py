@@ -25,6 +25,20 @@ def test_page_without_article_element():
     assert main_text(page, TREE) == f"{long}\nShort one.\n{long}"
 
 
+def test_marks_around_the_whole_article():
+    text = "This paragraph has enough words to be a part of the text that people came to read on this page today."
+    body = f"<p>{text}</p><p>{text}</p>"
+    side = "<div class=sidebar><p>Some more pages that you may like.</p></div>"
+    for page in (
+        f"<div class='has-sidebar'><article>{body}</article>{side}</div>",
+        f"<article class='post category-advertising'>{body}</article>{side}",
+        f"<form action=page.aspx><div>{body}</div>{side}</form>",
+    ):
+        assert main_text(page, TREE) == f"{text}\n{text}"
+    comments = f"<div class=comments><article>{body * 3}</article></div>"
+    assert main_text(f"<article>{body * 2}</article>{comments}", TREE) == "\n".join([text] * 4)
+
+
 def test_text_after_a_self_closed_icon():
     page = "<article><p>Before <svg class='a>b' width=\"9\" /> after.</p><math/><p>Next.</p><svg><text>no</text></svg><p>Last.</p></article>"
     assert main_text(page, TREE) == "Before after.\nNext.\nLast."

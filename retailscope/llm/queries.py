@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retailscope.llm import (
     class_ngrams,
@@ -12,10 +13,13 @@ from retailscope.llm import (
     near_duplicates,
     nearest_neighbours,
     packing,
+    piece_tokens,
     quality,
+    token_alignment,
     toxicity,
     web_archive,
 )
+from retailscope.llm.store import written
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -70,3 +74,27 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of every document under a class-based bigram model of the others."""
     return class_ngrams.score_held_out(read(spark, data_dir, "documents"))
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's ids in a piece vocabulary and of the text that they decode to."""
+    digest = lambda text: F.sha2(text, 256)
+    return piece_tokens.encode_texts(read(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        digest(F.concat_ws(",", F.col("ids").cast("array<string>"))).alias("ids_sha256"),
+        digest(F.col("decoded")).alias("decoded_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of every document in two vocabularies share its bytes, and how usual these links are in all documents."""
+    groups = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = token_alignment.align_texts(read(spark, data_dir, "documents")).withColumn("groups_sha256", groups).drop("groups")
+    aligned = written(aligned, "token-alignment")
+    return (
+        aligned.drop("links")
+        .join(token_alignment.link_scores(aligned), "row", "left")
+        .fillna(0, ["n_best", "count_sum"])
+        .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    )

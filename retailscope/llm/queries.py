@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from retailscope.llm import (
     quality,
     token_alignment,
     toxicity,
+    vector_codes,
     web_archive,
 )
 from retailscope.llm.store import written
@@ -98,3 +101,18 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         .fillna(0, ["n_best", "count_sum"])
         .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
     )
+
+
+def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code of every embedding, its error, that of its label, and a digest of the codebooks."""
+    embeddings = read(spark, data_dir, "embeddings")
+    codebooks = vector_codes.fit_codebooks(embeddings)
+    listed = "" if codebooks is None else ",".join(map(str, codebooks.ravel().tolist()))
+    coded = written(vector_codes.compress_vectors(embeddings, codebooks), "vector-codes")
+    return vector_codes.with_label_error(coded).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(listed.encode()).hexdigest()).alias("codebooks_sha256"),
+    )

@@ -1,12 +1,11 @@
 """Which tokens of two vocabularies cover the same bytes of a text.
 
 Both vocabularies' tokens are laid over the bytes of a text.  Where tokens of both end
-at the same byte they close a group, and inside a group tokens that share a byte are
-linked.  The ends of one side are looked up in the other by galloping: steps of
-doubling length from the last place, then a binary search in the last step.
-
-A space between other characters always separates tokens of both vocabularies, so
-words are aligned alone, and the alignment of words seen before is remembered.
+at the same byte they close a group, and tokens that share a byte are linked.  The
+shorter list of ends is looked up in the longer one by galloping: steps of doubling
+length from the last place found, then a binary search in the last step.  Ends found in both lists
+close the groups, and the differences of the ranks say which tokens overlap.  Many
+stretches of the lists gallop side by side, as array operations.
 
 How often two tokens are linked in all texts tells which pairs belong together.  The
 most frequent pairs, a bounded number, are sent to every task; the rest meet their
@@ -16,117 +15,142 @@ counts in a join.
 from __future__ import annotations
 
 import os
-import re
-from bisect import bisect_left
-from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from retailscope.llm.class_ngrams import frequent_tokens
-from retailscope.llm.piece_tokens import PieceTokenizer, vocabulary_file
+from retailscope.llm.piece_tokens import SPACE, vocabulary_file
 from retailscope.llm.store import written
 from retailscope.llm.tokens import TokenIds
 
-REMEMBERED_WORDS = 200_000
-ROWS_AT_ONCE = 500
+#: Texts are aligned together up to about this many characters.
+CHARACTERS_AT_ONCE = 1_000_000
 #: Pairs of tokens whose counts go to every task; about 5 MB.
 FREQUENT_PAIRS = 200_000
-_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-_UNEVEN = re.compile(r"^\s|\s | \s")
+_BEYOND = np.iinfo(np.int64).max
+
 
+def gallop(ends: np.ndarray, wanted: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """For each value of ``wanted``, the first position from its ``start`` on whose end is at least that value.
 
-def gallop(ends: Sequence[int], wanted: int, start: int) -> int:
-    """First position from ``start`` on whose end is at least ``wanted``."""
-    step, stop = 1, start
-    while stop < len(ends) and ends[stop] < wanted:
-        start, stop = stop + 1, stop + step
+    ``ends`` is sorted and closed by a value beyond all others.
+    """
+    low, high, step = start, start, 1
+    while (behind := ends[high] < wanted).any():
+        low, high = np.where(behind, high + 1, low), np.where(behind, np.minimum(high + step, len(ends) - 1), high)
         step *= 2
-    return bisect_left(ends, wanted, start, min(stop, len(ends)))
+    while (low < high).any():
+        middle = (low + high) >> 1
+        less = ends[middle] < wanted
+        low, high = np.where(less & (low < high), middle + 1, low), np.where(less, high, middle)
+    return low
+
 
+def ranks(short: np.ndarray, long: np.ndarray) -> np.ndarray:
+    """How many values of ``long`` are less than each of ``short``; both are sorted.
 
-def common_ends(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
-    """Positions in both sorted lists of each value that they share; the shorter list is looked up in the longer."""
+    ``short`` is cut into stretches that gallop side by side, each from its last place.
+    """
+    steps = max(1, int(len(short) ** 0.5) // 4)
+    stretches = -(-len(short) // steps)
+    wanted = np.full(steps * stretches, short[-1] if len(short) else 0)
+    wanted[: len(short)] = short
+    wanted = wanted.reshape(stretches, steps).T
+    ends, at = np.append(long, _BEYOND), np.zeros(stretches, dtype=np.int64)
+    found = np.empty((steps, stretches), dtype=np.int64)
+    for i in range(steps):
+        found[i] = at = gallop(ends, wanted[i], at)
+    return found.T.ravel()[: len(short)]
+
+
+def overlaps(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where two lists of ends agree (positions in each), and all pairs of positions whose byte ranges overlap.
+
+    Each range starts at the end before it, and both lists stop at the same end.
+    """
     if len(a) > len(b):
-        return [(i, j) for j, i in common_ends(b, a)]
-    found, at = [], 0
-    for i, end in enumerate(a):
-        at = gallop(b, end, at)
-        if at == len(b):
-            break
-        if b[at] == end:
-            found.append((i, at))
-    return found
-
-
-def overlaps(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
-    """Pairs of positions whose byte ranges overlap, where each range starts at the end before it."""
-    found, first = [], 0
-    for j, end in enumerate(b):
-        last = gallop(a, end, first)
-        found += [(i, j) for i in range(first, last + 1)]
-        first = last + (a[last] == end)
-    return found
-
-
-class PlainTokenIds(TokenIds):
+        in_b, in_a, pair_b, pair_a = overlaps(b, a)
+        return in_a, in_b, pair_a, pair_b
+    last = ranks(a, b)
+    common = b[last] == a if len(b) else np.zeros(0, dtype=bool)
+    first = np.concatenate([[0], (last + common)[:-1]]).astype(np.int64)[: len(a)]
+    sizes = last - first + 1
+    own = np.repeat(np.arange(len(a)), sizes)
+    other = np.arange(len(own)) - np.repeat(np.cumsum(sizes) - sizes - first, sizes)
+    return np.flatnonzero(common), last[common], own, other
+
+
+class BytePairs(TokenIds):
     """Ids of texts in which the names of special tokens are ordinary text."""
 
-    def _ids(self, text: str) -> bytes:
-        return np.array(self._bpe.encode_ordinary(text), dtype=np.uint32).tobytes()
+    def ids(self, text: str) -> np.ndarray:
+        return self._bpe.encode_to_numpy(text, disallowed_special=()).astype(np.int64)
 
-    def contents(self, ids: Sequence[int]) -> list[bytes]:
-        return self._bpe.decode_tokens_bytes(ids)
+    def lengths(self) -> np.ndarray:
+        return np.array([len(x) for x in self._bpe.decode_tokens_bytes(range(self._bpe.n_vocab))])
 
 
-class Aligner(dict):
-    """Alignments of words seen, each with the space before it.
+def _numbered(n: int, mark: bytes) -> list[bytes]:
+    return [b"%d%s" % (i, mark) for i in range(n)]
 
-    An alignment is (tokens of A, tokens of B, groups, groups as text, links as A id
-    * 2**32 + B id), or None where the two vocabularies do not give the same bytes.
-    """
+
+class Aligner:
+    """Lays the tokens of byte pairs (A) and of pieces (B) over texts that are led by a space."""
 
     def __init__(self, tokenizer_dir: str):
-        super().__init__()
-        self.a = PlainTokenIds(tokenizer_dir)
-        self.b = PieceTokenizer(vocabulary_file(tokenizer_dir))
-
-    def align(self, word: str) -> tuple[int, int, int, bytes, bytes] | None:
-        a = np.frombuffer(self.a._ids(" " + word), np.uint32).tolist()
-        b = np.frombuffer(self.b.word_ids(word), np.int32).tolist()
-        in_a, in_b = self.a.contents(a), [self.b.contents[i] for i in b]
-        if b"".join(in_a) != b"".join(in_b):
-            return None
-        ends_a, ends_b = list(accumulate(map(len, in_a))), list(accumulate(map(len, in_b)))
-        groups, i, j = [], 0, 0
-        for last_a, last_b in common_ends(ends_a, ends_b):
-            groups.append(f"{','.join(map(str, a[i : last_a + 1]))}|{','.join(map(str, b[j : last_b + 1]))}")
-            i, j = last_a + 1, last_b + 1
-        links = np.array([a[x] << 32 | b[y] for x, y in overlaps(ends_a, ends_b)], dtype=np.int64)
-        return len(a), len(b), len(groups), ";".join(groups).encode(), links.tobytes()
-
-    def __missing__(self, word: str) -> tuple[int, int, int, bytes, bytes] | None:
-        found = self.align(word)
-        if len(word) <= 40:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[word] = found
-        return found
-
-    def text(self, text: str | None) -> tuple[int, int, int, bytes, bytes]:
-        """The alignment of a whole text with a space before it; without tokens if the vocabularies' bytes differ."""
-        if not text:
-            return 0, 0, 0, b"", b""
-        words = _BETWEEN_WORDS.split(text) if _UNEVEN.search(text) else text.split(" ")
-        found = list(map(self.__getitem__, words))
-        if None in found:
-            return 0, 0, 0, b"", b""
-        n_a, n_b, n_groups, groups, links = zip(*found)
-        return sum(n_a), sum(n_b), sum(n_groups), b";".join(groups), b"".join(links)
+        self.a = BytePairs(tokenizer_dir)
+        self.b = SentencePieceProcessor(model_file=vocabulary_file(tokenizer_dir))
+        self.a_lengths = self.a.lengths()
+        pieces = map(self.b.id_to_piece, range(self.b.get_piece_size()))
+        self.b_lengths = np.array([1 if self.b.is_byte(i) else len(p.replace(SPACE, " ").encode()) for i, p in enumerate(pieces)])
+        n_a, n_b = len(self.a_lengths), len(self.b_lengths)
+        self.names = np.array(_numbered(n_a, b",") + _numbered(n_a, b"|") + _numbered(n_b, b",") + _numbered(n_b, b";"))
+        self.name_lengths = np.array([len(x) for x in self.names.tolist()])
+
+    def ids(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of both vocabularies; none where their bytes differ, as the pieces stand for a changed text."""
+        if not text or SPACE in text or self.b.normalize(text) != SPACE + text.replace(" ", SPACE):
+            return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        return self.a.ids(" " + text), self.b.encode_as_numpy(text).astype(np.int64)
+
+    def align(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int, bytes, np.ndarray, np.ndarray]]:
+        """Of each text: numbers of A tokens, B tokens, groups and links, the groups as text, and the distinct links with how often each occurs."""
+        ids = [self.ids(text) for text in texts]
+        (a, a_at), (b, b_at) = ((np.concatenate(x), np.cumsum([0, *map(len, x)])) for x in zip(*ids))
+        a_common, b_common, own, other = overlaps(np.cumsum(self.a_lengths[a]), np.cumsum(self.b_lengths[b]))
+        n_a, n_b = len(self.a_lengths), len(self.b_lengths)
+        closes_a, closes_b = np.zeros(len(a), dtype=np.int64), np.zeros(len(b), dtype=np.int64)
+        closes_a[a_common] = closes_b[b_common] = 1
+        # the names of a group's A tokens come first, then those of its B tokens
+        place_a = np.arange(len(a)) + np.append(0, b_common + 1)[np.cumsum(closes_a) - closes_a]
+        place_b = np.arange(len(b)) + (a_common + 1)[np.cumsum(closes_b) - closes_b]
+        name = np.empty(len(a) + len(b), dtype=np.int64)
+        name[place_a], name[place_b] = a + n_a * closes_a, 2 * n_a + b + n_b * closes_b
+        listed = self.names[name].view(np.uint8)
+        listed = listed[listed != 0].tobytes()
+        name_ends = np.append(0, np.cumsum(self.name_lengths[name]))[a_at + b_at]
+        group_at, link_at = np.searchsorted(a_common, a_at), np.searchsorted(own, a_at) if len(a) <= len(b) else np.searchsorted(other, b_at)
+        links = a[own] << 32 | b[other]
+        for i in range(len(texts)):
+            some = links[link_at[i] : link_at[i + 1]]
+            counts = [int(x[i + 1] - x[i]) for x in (a_at, b_at, group_at)]
+            yield *counts, len(some), listed[name_ends[i] : max(name_ends[i], name_ends[i + 1] - 1)], *np.unique(some, return_counts=True)
+
+
+def stretches_of(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """(start, stop) of rows with about CHARACTERS_AT_ONCE characters together, one row at least."""
+    if not len(texts):
+        return
+    sizes = pa.compute.fill_null(pa.compute.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) + np.arange(len(sizes))) // CHARACTERS_AT_ONCE)) + 1
+    yield from zip([0, *cuts.tolist()], [*cuts.tolist(), len(texts)])
 
 
 def align_texts(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -143,18 +167,18 @@ def align_texts(documents: DataFrame, tokenizer_dir: str | None = None) -> DataF
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(folder)
         row = TaskContext.get().partitionId() << 40
-        for whole in batches:
-            for first in range(0, whole.num_rows, ROWS_AT_ONCE):
-                batch = whole.slice(first, ROWS_AT_ONCE)
-                n_a, n_b, n_groups, groups, links = zip(*(aligner.text(text) for text in batch["text"].to_pylist()))
-                counted = [np.unique(np.frombuffer(x, np.int64), return_counts=True) for x in links]
-                ends = pa.array(np.cumsum([0, *(len(x) for x, _ in counted)], dtype=np.int32))
-                pairs, times = (np.concatenate(x) for x in zip(*counted))
-                distinct = pa.StructArray.from_arrays([pa.array(pairs), pa.array(times.astype(np.int32))], ["pair", "times"])
-                columns = [pa.array(range(row, row + batch.num_rows), pa.int64()), batch["doc_id"]]
-                columns += [pa.array(x, pa.int64()) for x in (n_a, n_b, n_groups, [len(x) // 8 for x in links])]
+        for batch in batches:
+            for start, stop in stretches_of(batch["text"]):
+                found = zip(*aligner.align(batch["text"].slice(start, stop - start).to_pylist()))
+                *counts, groups, pairs, times = found
+                ends = pa.array(np.cumsum([0, *map(len, pairs)], dtype=np.int32))
+                distinct = pa.StructArray.from_arrays(
+                    [pa.array(np.concatenate(pairs)), pa.array(np.concatenate(times).astype(np.int32))], ["pair", "times"]
+                )
+                columns = [pa.array(range(row, row + stop - start), pa.int64()), batch["doc_id"].slice(start, stop - start)]
+                columns += [pa.array(x, pa.int64()) for x in counts]
                 columns += [pa.array(groups, pa.binary()).cast(pa.string()), pa.ListArray.from_arrays(ends, distinct)]
-                row += batch.num_rows
+                row += stop - start
                 yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "links"])
 
     counts = "n_a long, n_b long, n_groups long, n_links long"

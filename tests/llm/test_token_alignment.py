@@ -3,13 +3,14 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from retailscope.llm.piece_tokens import vocabulary_file
 from retailscope.llm.queries import aligned_tokens
-from retailscope.llm.token_alignment import align_texts, common_ends, gallop, link_scores, overlaps
+from retailscope.llm.token_alignment import align_texts, link_scores, overlaps, ranks
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 #: Characters that stand for bytes 0 to 255 in the entries of a byte-level vocabulary.
@@ -57,16 +58,15 @@ def brute_force(text, tokenize):
 
 def test_galloping_finds_what_a_scan_finds():
     rng = random.Random(5)
-    for _ in range(500):
-        a, b = (sorted(rng.sample(range(1, 60), rng.randint(0, 40))) for _ in "ab")
-        assert common_ends(a, b) == [(i, j) for i, x in enumerate(a) for j, y in enumerate(b) if x == y]
-        wanted, start = rng.randint(0, 61), rng.randint(0, len(a))
-        assert gallop(a, wanted, start) == next((i for i in range(start, len(a)) if a[i] >= wanted), len(a))
-        total = 60
-        a, b = a + [total], b + [total]
+    for length in [20] * 300 + [3000] * 3:
+        a, b = ([*sorted(rng.sample(range(1, length), rng.randint(0, length // 2))), length] for _ in "ab")
+        in_a, in_b, own, other = (x.tolist() for x in overlaps(np.array(a), np.array(b)))
+        assert list(zip(in_a, in_b)) == [(i, b.index(x)) for i, x in enumerate(a) if x in b]
         ranges = [list(zip([0, *x], x)) for x in (a, b)]
-        expected = [(i, j) for j, (t, f) in enumerate(ranges[1]) for i, (s, e) in enumerate(ranges[0]) if s < f and t < e]
-        assert overlaps(a, b) == expected
+        if length < 100:
+            assert sorted(zip(own, other)) == [(i, j) for i, (s, e) in enumerate(ranges[0]) for j, (t, f) in enumerate(ranges[1]) if s < f and t < e]
+        short = np.array(sorted(rng.choices(range(length + 2), k=length // 3)), dtype=np.int64)
+        assert ranks(short, np.array(b)).tolist() == np.searchsorted(b, short).tolist()
 
 
 def test_alignment_equals_a_brute_force_one(spark, tokenize):

@@ -12,10 +12,12 @@ word by word, and words seen before are remembered.
 from __future__ import annotations
 
 import codecs
-import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterator, Sequence
+from heapq import heapify, heappop, heappush
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -34,30 +36,29 @@ def _one_mark_per_byte(error: UnicodeError) -> tuple[str, int]:
     return "�" * (error.end - error.start), error.end
 
 
-def merge_by_score(symbols: list[str], scores: dict[str, float]) -> list[str]:
-    """Merge adjacent symbols into pieces of ``scores``, the best and then leftmost pair first."""
-    symbols = list(symbols)
-    before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
-    agenda: list[tuple[float, int, int, str]] = []
-
-    def propose(left: int, right: int) -> None:
-        if left >= 0 and right < len(symbols):
-            piece = symbols[left] + symbols[right]
-            if piece in scores:
-                heapq.heappush(agenda, (-scores[piece], left, right, piece))
-
-    for i in range(len(symbols) - 1):
-        propose(i, i + 1)
+def merge_by_score(symbols: list[str], costs: dict[str, float]) -> list[str]:
+    """Merge adjacent symbols into pieces of ``costs``, the cheapest and then leftmost pair first."""
+    symbols, n = list(symbols), len(symbols)
+    before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+    agenda = [(costs[pair], i, pair) for i, pair in enumerate(map(add, symbols, symbols[1:])) if pair in costs]
+    heapify(agenda)
     while agenda:
-        _, left, right, piece = heapq.heappop(agenda)
-        if not symbols[left] or not symbols[right] or after[left] != right or len(symbols[left]) + len(symbols[right]) != len(piece):
+        _, left, piece = heappop(agenda)
+        right = after[left]
+        if right == n or not symbols[left] or symbols[left] + symbols[right] != piece:
             continue  # one of the two was merged since
         symbols[left], symbols[right] = piece, ""
-        after[left] = after[right]
-        if after[right] < len(symbols):
-            before[after[right]] = left
-        propose(before[left], left)
-        propose(left, after[left])
+        after[left] = following = after[right]
+        if following < n:
+            before[following] = left
+            pair = piece + symbols[following]
+            if pair in costs:
+                heappush(agenda, (costs[pair], left, pair))
+        previous = before[left]
+        if previous >= 0:
+            pair = symbols[previous] + piece
+            if pair in costs:
+                heappush(agenda, (costs[pair], previous, pair))
     return [s for s in symbols if s]
 
 
@@ -71,7 +72,7 @@ class PieceTokenizer(dict):
         pieces = [model.id_to_piece(i) for i in every]
         plain = [i for i in every if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
         self.ids = {pieces[i]: i for i in plain}
-        self.scores = {pieces[i]: model.get_score(i) for i in plain}
+        self.costs = {pieces[i]: -model.get_score(i) for i in plain}
         self.by_word = not any(SPACE in p.lstrip(SPACE) for p in self.ids)
         self.byte_ids = {int(pieces[i][1:-1], 16): i for i in every if model.is_byte(i)}
         self.after_space = {i for i in plain if pieces[i][0] == SPACE}
@@ -88,12 +89,12 @@ class PieceTokenizer(dict):
     def word_ids(self, word: str) -> bytes:
         """Ids of a word and the space before it."""
         found: list[int] = []
-        for piece in merge_by_score(list(SPACE + word.replace(" ", SPACE)), self.scores):
+        for piece in merge_by_score(list(SPACE + word.replace(" ", SPACE)), self.costs):
             if piece in self.ids:
                 found.append(self.ids[piece])
             else:
                 found += map(self.byte_ids.__getitem__, piece.encode("utf-8", "surrogatepass"))
-        return np.array(found, dtype=np.int32).tobytes()
+        return array("i", found).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         ids = self.word_ids(word)

@@ -21,8 +21,8 @@ def tokenizer():
 
 def test_best_score_merges_first_and_the_leftmost_of_equal_ones():
     assert merge_by_score(list("aaa"), {"aa": 0.0}) == ["aa", "a"]
-    assert merge_by_score(list("abc"), {"ab": -2.0, "bc": -1.0, "abc": -3.0}) == ["abc"]
-    assert merge_by_score(list("abcd"), {"ab": -2.0, "bc": -1.0}) == ["a", "bc", "d"]
+    assert merge_by_score(list("abc"), {"ab": 2.0, "bc": 1.0, "abc": 3.0}) == ["abc"]
+    assert merge_by_score(list("abcd"), {"ab": 2.0, "bc": 1.0}) == ["a", "bc", "d"]
     assert merge_by_score([], {}) == []
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailscope.functions.times import utc_month
 from retailscope.schema import NON_ID_FIELDS
 
 ORDERED_FIELDS = ["age", "total_spend", "items_purchased", "average_rating", "days_since_last_purchase"]
@@ -27,9 +28,10 @@ def monthly_drift(trained_on: DataFrame, new_records: DataFrame, time_column: st
     For ordered fields drift is the largest distance between the two cumulative
     distributions, for others half the sum of the differences between the values'
     shares.  Both inputs are complete records.  Values are counted first, so what is
-    ordered per month and field are distinct values and not records.
+    ordered per month and field are distinct values and not records.  Months are those
+    of UTC, whatever the session's time zone.
     """
-    monthly = new_records.withColumn("month", F.trunc(time_column, "month"))
+    monthly = new_records.withColumn("month", utc_month(time_column))
     months = monthly.groupBy("month").agg(F.count("*").alias("messages"))
     known = [r["month"] for r in months.collect()]
     every_month = F.explode(F.array(*map(F.lit, known)).cast("array<date>"))

@@ -23,6 +23,8 @@ STANDARD_HEADER = ",".join(RECORD_FIELDS)
 # The whole texts that count as numbers; a cast alone would also take forms like 1.5d.
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 FLOAT_PATTERN = r"\A(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)\z"
+#: The same with infinite values, as Spark writes them.
+FLOAT_OR_INFINITE_PATTERN = FLOAT_PATTERN.replace("NaN", "NaN|-?Infinity")
 
 
 def _text(line: Column) -> Column:
@@ -41,13 +43,13 @@ def _unquote(raw: Column) -> Column:
     return F.when(raw.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(raw)
 
 
-def _typed(v: Column, dtype: str) -> Column:
+def _typed(v: Column, dtype: str, float_pattern: str) -> Column:
     if dtype == "boolean":
         low = F.lower(v)
         return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
     if dtype == "string":
         return v
-    pattern = FLOAT_PATTERN if dtype == "double" else INTEGER_PATTERN
+    pattern = float_pattern if dtype == "double" else INTEGER_PATTERN
     return F.when(F.trim(v).rlike(pattern), v.try_cast(dtype))
 
 
@@ -61,27 +63,28 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return lines.join(first, ["file_name", "line_no"]).select("file_name", text.alias("header")).distinct()
 
 
-def _with_headers(lines: DataFrame) -> tuple[DataFrame, bool]:
+def _with_headers(lines: DataFrame, headers: DataFrame) -> tuple[DataFrame, bool]:
     """Attaches each file's header when some file has a non-standard one.
 
     Files with the standard header need no join.  The flag says whether any
     other file exists.
     """
-    odd = file_headers(lines).where(F.col("header") != STANDARD_HEADER)
+    odd = headers.where(F.col("header") != STANDARD_HEADER)
     if odd.isEmpty():
         return lines, False
     joined = lines.join(odd, "file_name", "left").withColumn("header", F.coalesce("header", F.lit(STANDARD_HEADER)))
     return joined, True
 
 
-def split_export_lines(lines: DataFrame) -> DataFrame:
+def split_export_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Data lines with their raw fields and the header's field names.
 
     A line that is empty, or equal to its file's header once a trailing
     carriage return is removed, is dropped; every other line is kept,
-    repeats included.
+    repeats included.  ``headers`` may give the (file_name, header) of every file;
+    otherwise they are taken from the lines.
     """
-    df, per_file = _with_headers(lines)
+    df, per_file = _with_headers(lines, file_headers(lines) if headers is None else headers)
     header = F.col("header") if per_file else F.lit(STANDARD_HEADER)
     df = df.withColumn("text", _text(F.col("line")))
     df = df.where((F.col("text") != "") & (F.col("text") != header))
@@ -91,7 +94,8 @@ def split_export_lines(lines: DataFrame) -> DataFrame:
     fenced = df.select("file_name", "line_no", *carried, F.explode(F.array(_split(F.col("text")))).alias("fields"))
     # With only standard headers the names are a literal, so every field's
     # position folds to a constant.
-    return fenced.select("file_name", "line_no", "fields", _split(header).alias("names"))
+    names = F.transform(_split(header), _unquote) if per_file else _split(header)
+    return fenced.select("file_name", "line_no", "fields", names.alias("names"))
 
 
 def _raw(name: str) -> Column:
@@ -126,13 +130,13 @@ def raw_export_fields(split: DataFrame) -> DataFrame:
 PROBLEM_COLUMNS = ["field_count", "expected_count", "unparseable_fields"]
 
 
-def checked_export_rows(split: DataFrame) -> DataFrame:
+def checked_export_rows(split: DataFrame, float_pattern: str = FLOAT_PATTERN) -> DataFrame:
     """Typed records and their parse checks in one pass: the record fields,
     the line's field count and the header's, and ``unparseable_fields``, the
     fields (in record order) whose text is present but does not parse."""
     raw = raw_export_fields(split)
     typed = [
-        _typed(F.col(f"raw.{f.name}"), f.dataType.simpleString()).alias(f.name) for f in RECORD_SCHEMA.fields
+        _typed(F.col(f"raw.{f.name}"), f.dataType.simpleString(), float_pattern).alias(f.name) for f in RECORD_SCHEMA.fields
     ]
     bad = [
         F.when(F.col(f"raw.{f.name}").isNotNull() & F.col(f.name).isNull(), F.lit(f.name))
@@ -154,9 +158,9 @@ def is_problem(df: DataFrame):
     return (F.col("field_count") != F.col("expected_count")) | (F.size("unparseable_fields") > 0)
 
 
-def typed_export_rows(split: DataFrame) -> DataFrame:
+def typed_export_rows(split: DataFrame, float_pattern: str = FLOAT_PATTERN) -> DataFrame:
     """One typed record per data line; empty, absent or unparseable fields are NULL."""
-    return checked_export_rows(split).select("file_name", "line_no", *[f.name for f in RECORD_SCHEMA.fields])
+    return checked_export_rows(split, float_pattern).select("file_name", "line_no", *[f.name for f in RECORD_SCHEMA.fields])
 
 
 def problems_of(checked: DataFrame) -> DataFrame:

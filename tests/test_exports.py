@@ -154,3 +154,10 @@ def test_headers_are_found_without_sorting_lines(spark, odd):
     headers = exports.file_headers(read_table(spark, odd, "export_lines"))
     plan = headers._jdf.queryExecution().optimizedPlan().toString()
     assert "min(line_no" in plan and "min_by" not in plan and "Sort" not in plan
+
+
+def test_quoted_header_names_its_fields(spark):
+    # Made-up export lines for the test.
+    lines = [("a.csv", 1, '"customer_id","gender","city"\r'), ("a.csv", 2, '5,"Other","Lake, haven"\r'), ("a.csv", 3, '"customer_id","gender","city"\r')]
+    df = spark.createDataFrame(lines, "file_name string, line_no int, line string")
+    assert [(r.customer_id, r.gender, r.city, r.age) for r in exports.read_customer_exports(df).collect()] == [(5, "Other", "Lake, haven", None)]

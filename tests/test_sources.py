@@ -1,13 +1,14 @@
 """CSV files, console sinks and small row operators."""
 
 import math
+import os
 import random
 
 from pyspark.sql import functions as F
 
 from retailscope.operators import records
 from retailscope.schema import RECORD_FIELDS
-from retailscope.sources.csv_files import read_customer_csv, write_customer_csv
+from retailscope.sources.csv_files import read_customer_csv, read_lines, write_customer_csv
 from retailscope.sources.tables import customer_snapshot
 from retailscope.streaming import queries as sq
 from tests.rows import record, records_df
@@ -74,3 +75,41 @@ def test_csv_round_trip_of_any_text(spark, scratch):
     back = {r["customer_id"]: tuple(r) for r in read_customer_csv(spark, f"{scratch}/csv").collect()}
     expected = {r[0]: tuple(None if v == "" else v for v in r) for r in rows}
     assert {k: repr(v) for k, v in back.items()} == {k: repr(v) for k, v in expected.items()}
+
+
+def test_csv_file_is_split_among_tasks(spark, scratch):
+    # Made-up texts for the test: many records cross the blocks of the one file.
+    rng = random.Random(2)
+    texts = ["".join(rng.choices(["a", "\n", '"', ",", "b\r\n", " "], k=rng.choice([1, 5, 400]))) for _ in range(300)]
+    rows = [record(customer_id=i, city=t, satisfaction_level=None) for i, t in enumerate(texts)]
+    write_customer_csv(records_df(spark, rows).coalesce(1), f"{scratch}/csv")
+    expected = sorted(map(repr, rows))
+    for size in ("128m", "7000", "150"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        try:
+            read = read_customer_csv(spark, f"{scratch}/csv")
+            tasks = read_lines(spark, f"{scratch}/csv").rdd.getNumPartitions()
+            assert tasks > 1
+            assert sorted(repr(tuple(r)) for r in read.collect()) == expected
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+            spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_csv_headers_name_the_fields(spark, scratch):
+    # Made-up files for the test: reordered, quoted, with carriage returns and with a field missing.
+    files = {
+        "a.csv": 'gender,customer_id,city\nFemale,7,"Lake\nhaven"\n',
+        "b.csv": '"customer_id","gender","total_spend"\r\n8,"Ma""le",Infinity\r\n',
+        "c.csv": "city,age\n",
+        "d.csv": 'customer_id,city\n9,"left open\n10,x\n',
+        "e.csv": "",
+    }
+    os.makedirs(f"{scratch}/csv")
+    for name, text in files.items():
+        with open(f"{scratch}/csv/{name}", "w", newline="") as f:
+            f.write(text)
+    got = {r.customer_id: (r.gender, r.city, r.total_spend, r.age) for r in read_customer_csv(spark, f"{scratch}/csv").collect()}
+    assert got == {7: ("Female", "Lake\nhaven", None, None), 8: ('Ma"le', None, math.inf, None), 9: (None, "left open\n10,x\n", None, None)} or got == {
+        7: ("Female", "Lake\nhaven", None, None), 8: ('Ma"le', None, math.inf, None), 9: (None, "left open\n10,x", None, None)}

@@ -3,11 +3,15 @@
     python -m retailscope list
     python -m retailscope run customer_segments --data /data/retail --out /data/out/segments
     python -m retailscope run stream_at_risk --data /data/retail --show 20
+    python -m retailscope run dashboard_refresh --data /data/retail --state shop --out /data/out/views
+
+Stream jobs run again with the same ``--state`` continue where the last run stopped.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from retailscope.plans.catalog import jobs
@@ -20,6 +24,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run a job")
     run.add_argument("job")
     run.add_argument("--data", required=True, help="folder holding the Parquet tables")
+    run.add_argument("--state", help="name under which a stream job keeps its state from run to run")
     run.add_argument("--out", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     run.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default from spark-submit")
@@ -35,11 +40,18 @@ def main(argv: list[str] | None = None) -> int:
         print(f"unknown job {args.job!r}; see 'python -m retailscope list'", file=sys.stderr)
         return 2
 
+    job, options = catalog[args.job], {}
+    if args.state:
+        if "state" not in inspect.signature(job).parameters:
+            print(f"{args.job} keeps no state", file=sys.stderr)
+            return 2
+        options["state"] = args.state
+
     from retailscope.session import build_session
     from retailscope.streaming.queries import print_frame
 
     spark = build_session(args.master)
-    result = catalog[args.job](spark, args.data)
+    result = job(spark, args.data, **options)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     if args.show:

@@ -14,13 +14,14 @@ from retailscope.plans import (
     history,
     modelling,
     profiling,
+    scheduled,
     segment_reports,
     streams,
 )
 
 _MODULES = [
     segment_reports, profiling, exports, streams, modelling, clustering, classification, anomalies, customer_scores, history,
-    batch_report,
+    batch_report, scheduled,
 ]
 _NOT_JOBS = {"message_stream"}  # gives a stream, which cannot be written as a table
 

@@ -4,22 +4,25 @@ result collections.
 Each job subscribes to ``behavior_messages`` (a table with the columns of the
 Kafka source) as a stream from its earliest message, runs until it has
 consumed what is there (``availableNow``), and returns what its collection
-then holds.  Pointed at a live topic with a processing-time trigger instead,
+then holds.  Given a name for its ``state``, a job continues where the last run under
+that name stopped, and its collections grow; without one it starts anew.  Pointed at a live topic with a processing-time trigger instead,
 the same queries run continuously.
 """
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailscope.operators import segments
-from retailscope.schema import AT_RISK_STREAM_COLUMNS, SEGMENT_KEYS
+from retailscope.schema import AT_RISK_STREAM_COLUMNS, CITY_KEYS, SEGMENT_KEYS
 from retailscope.sources import collections, messages
 from retailscope.sources.publish import encode_records, publish
 from retailscope.sources.tables import customer_snapshot, read_table, table_path
 from retailscope.streaming import queries as sq
-from retailscope.workspace import run_dir
+from retailscope.workspace import owned, run_dir, state_dir
 
 UNTIL_CAUGHT_UP = {"availableNow": True}
 MESSAGES = "behavior_messages"
@@ -91,18 +94,30 @@ class CollectionSet:
         return collections.read_history(spark, self.customer_segments, sq.SEGMENT_COLLECTION_SCHEMA)
 
     def segments_latest(self, spark):
-        return collections.latest_per_key(self.segments_history(spark), SEGMENT_KEYS)
+        return collections.read_latest(spark, self.customer_segments, sq.SEGMENT_COLLECTION_SCHEMA, SEGMENT_KEYS)
 
     def city_history(self, spark):
         return collections.read_history(spark, self.city_segments, sq.CITY_COLLECTION_SCHEMA)
 
     def city_latest(self, spark):
-        return collections.latest_per_key(self.city_history(spark), ["city"])
+        return collections.read_latest(spark, self.city_segments, sq.CITY_COLLECTION_SCHEMA, CITY_KEYS)
 
     def at_risk_history(self, spark):
         return collections.read_history(spark, self.at_risk_customers, sq.AT_RISK_COLLECTION_SCHEMA)
 
 
+    def tidy(self, spark):
+        """Merge old batches and store the latest rows, so that reading stays cheap."""
+        keyed = [
+            (self.customer_segments, sq.SEGMENT_COLLECTION_SCHEMA, SEGMENT_KEYS),
+            (self.city_segments, sq.CITY_COLLECTION_SCHEMA, CITY_KEYS),
+        ]
+        for collection, schema, keys in keyed:
+            collections.keep_latest(spark, collection, schema, keys)
+            collections.merge_batches(spark, collection, schema)
+        collections.merge_batches(spark, self.at_risk_customers, sq.AT_RISK_COLLECTION_SCHEMA)
+
+
 def start_segment_service(
     spark: SparkSession, data_dir: str, where: CollectionSet, trigger: dict | None = UNTIL_CAUGHT_UP, which=None
 ):
@@ -122,39 +137,53 @@ def start_segment_service(
     return started
 
 
-def _run(spark: SparkSession, data_dir: str, job: str, which) -> CollectionSet:
-    where = CollectionSet(run_dir(spark, job))
+def _run(spark: SparkSession, data_dir: str, job: str, which, state: str | None = None) -> CollectionSet:
+    """Catch up with the topic; under the name ``state`` the run continues the last one and is the only one."""
+    where = CollectionSet(state_dir(spark, state) if state else run_dir(spark, job))
+    if state:
+        return catch_up(spark, data_dir, where, which)
     sq.run_until_any_ends(start_segment_service(spark, data_dir, where, which=which))
     return where
 
 
-def stream_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def catch_up(spark: SparkSession, data_dir: str, where: CollectionSet, which=None) -> CollectionSet:
+    """One run of the service from where the last one in the same place stopped; refused while another is running."""
+    with owned(spark, where.root):
+        sq.run_until_any_ends(start_segment_service(spark, data_dir, where, which=which))
+        where.tidy(spark)
+    return where
+
+
+def stream_customer_segments(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Running tier/age/city measures; the latest stored row per group."""
-    where = _run(spark, data_dir, "stream_customer_segments", ["customer_segments"])
+    where = _run(spark, data_dir, "stream_customer_segments", ["customer_segments"], state)
     return where.segments_latest(spark).select(*SEGMENT_COLUMNS)
 
 
-def stream_city_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_city_segments(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Running per-city measures; the latest stored row per city."""
-    where = _run(spark, data_dir, "stream_city_segments", ["city_segments"])
+    where = _run(spark, data_dir, "stream_city_segments", ["city_segments"], state)
     return where.city_latest(spark).select(*CITY_COLUMNS)
 
 
-def stream_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_at_risk(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Every stored at-risk message."""
-    where = _run(spark, data_dir, "stream_at_risk", ["at_risk_customers"])
+    where = _run(spark, data_dir, "stream_at_risk", ["at_risk_customers"], state)
     return where.at_risk_history(spark).select(*AT_RISK_STREAM_COLUMNS)
 
 
-def console_at_risk_stream(spark: SparkSession, data_dir: str, from_timestamp_ms: int | None = None) -> DataFrame:
-    """Prints each micro-batch of at-risk messages, from a starting position on; returns all printed rows."""
-    root = run_dir(spark, "console_at_risk_stream")
+def console_at_risk_stream(
+    spark: SparkSession, data_dir: str, from_timestamp_ms: int | None = None, state: str | None = None
+) -> DataFrame:
+    """Prints each micro-batch of at-risk messages, from a starting position on; returns all rows printed so far."""
+    root = state_dir(spark, state) if state else run_dir(spark, "console_at_risk_stream")
     stream = sq.at_risk_alerts(
         messages.records_of(message_stream(spark, data_dir, from_timestamp_ms), fields=AT_RISK_STREAM_COLUMNS)
     )
     printed = f"{root}/printed"
-    q = sq.start_console_query(stream, f"{root}/checkpoint", UNTIL_CAUGHT_UP, collection=printed)
-    q.awaitTermination()
+    with owned(spark, root) if state else nullcontext():
+        sq.start_console_query(stream, f"{root}/checkpoint", UNTIL_CAUGHT_UP, collection=printed).awaitTermination()
+        collections.merge_batches(spark, printed, sq.AT_RISK_COLLECTION_SCHEMA)
     hist = collections.read_history(spark, printed, sq.AT_RISK_COLLECTION_SCHEMA)
     return hist.select(*AT_RISK_STREAM_COLUMNS)
 
@@ -175,15 +204,15 @@ def _collection_summary(spark: SparkSession, where: CollectionSet) -> DataFrame:
     return out
 
 
-def stream_segment_service(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_segment_service(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Runs the three queries together until one ends; rows and batches stored."""
-    where = _run(spark, data_dir, "stream_segment_service", None)
+    where = _run(spark, data_dir, "stream_segment_service", None, state)
     return _collection_summary(spark, where)
 
 
-def segment_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_changelog(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Every stored version of every running segment, with its batch id."""
-    where = _run(spark, data_dir, "segment_changelog", ["customer_segments"])
+    where = _run(spark, data_dir, "segment_changelog", ["customer_segments"], state)
     return where.segments_history(spark).select(*SEGMENT_COLUMNS, collections.BATCH_ID)
 
 
@@ -265,11 +294,15 @@ def dashboard_views(spark: SparkSession, where: CollectionSet) -> DataFrame:
     )
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Runs the segment service to catch up with the topic, then rebuilds the
     three dashboard views from the collections."""
-    where = _run(spark, data_dir, "dashboard_refresh", None)
-    return dashboard_views(spark, where)
+    return dashboard_views(spark, _run(spark, data_dir, "dashboard_refresh", None, state))
+
+
+def stored_dashboard(spark: SparkSession, state: str) -> DataFrame:
+    """The three dashboard views of a named service as last stored; no stream runs, and one that does is not disturbed."""
+    return dashboard_views(spark, CollectionSet(state_dir(spark, state)))
 
 
 # DuckDB SQL stating what the jobs above return.  A message's record, with the

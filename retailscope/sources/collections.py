@@ -5,6 +5,11 @@ own ``batch_id=N`` directory: a replayed batch id leaves exactly one copy.
 Readers see either the full history (every stored version with its batch id)
 or the latest row per group key, which is the current value of a running
 aggregate.  A document store can be used instead through ``sink_format``.
+
+A collection that is fed for long gathers many small folders.  ``merge_batches``
+writes full runs of them as one table each, and ``keep_latest`` stores the latest row
+per key.  Both only add tables beside the collection, so the writer and readers go on
+meanwhile, and readers take the tables in place of the folders as soon as they are complete.
 """
 
 from __future__ import annotations
@@ -13,14 +18,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BATCH_ID = "batch_id"
-
+from retailscope.sources.folders import cover, finished, new_table, stored_batches
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+BATCH_ID = "batch_id"
 
 
 def write_batch(
@@ -92,9 +92,73 @@ def read_history(
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_ID, T.LongType(), True)])
     if sink_format != "parquet":
         return spark.read.format(sink_format).options(**(options or {})).schema(full).load()
-    if not path_exists(spark, collection):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(collection)
+    return _read_batches(spark, collection, full)
+
+
+def _read_batches(spark: SparkSession, collection: str, full: T.StructType, low: int = 0, high: int | None = None) -> DataFrame:
+    """The rows of the batches from ``low`` to ``high``, from merged tables where there are any."""
+    batches = stored_batches(spark, collection)
+    high = max(batches, default=-1) if high is None else high
+    tables, alone = cover(batches, finished(spark, f"{collection}-merged"), low, high)
+    rows = spark.createDataFrame([], full)
+    if alone:
+        folders = [f"{collection}/{BATCH_ID}={b}" for b in alone]
+        rows = spark.read.schema(full).option("basePath", collection).parquet(*folders)
+    return spark.read.schema(full).parquet(*tables).unionByName(rows) if tables else rows
+
+
+def merge_batches(spark: SparkSession, collection: str, schema: T.StructType, width: int = 100) -> int:
+    """Writes each full run of ``width`` batches as one table, and each full run of ``width`` such tables again.
+
+    So a reader opens fewer than ``width`` tables of each length, however long the
+    collection grows, and a row is copied once for each length.  The newest batch may still be
+    replayed and is left alone.  Returns the number of tables written.  Folders of merged batches
+    are kept; ``merged_batches`` names them for whoever wants to delete them.
+    """
+    full = T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType(), True)])
+    batches = stored_batches(spark, collection)
+    written, length = 0, width
+    while batches and length <= batches[-1]:
+        merged = finished(spark, f"{collection}-merged")
+        for first in range(0, batches[-1] - length + 1, length):
+            last = first + length - 1
+            if not any(a <= first and last <= b for a, b in merged):
+                _read_batches(spark, collection, full, first, last).write.parquet(new_table(f"{collection}-merged", first, last))
+                written += 1
+        length *= width
+    return written
+
+
+def merged_batches(spark: SparkSession, collection: str) -> list[str]:
+    """Batch folders that readers no longer open."""
+    batches = stored_batches(spark, collection)
+    _, alone = cover(batches, finished(spark, f"{collection}-merged"), 0, max(batches, default=-1))
+    return [f"{collection}/{BATCH_ID}={b}" for b in sorted(set(batches) - set(alone))]
+
+
+def keep_latest(spark: SparkSession, collection: str, schema: T.StructType, keys: list[str]) -> None:
+    """Stores the latest row per key of all batches but the newest, which may still be replayed."""
+    batches = stored_batches(spark, collection)[:-1]
+    if batches and (0, batches[-1]) not in finished(spark, f"{collection}-latest"):
+        latest = _latest_versions(_since_snapshot(spark, collection, schema, batches[-1]), keys)
+        latest.write.parquet(new_table(f"{collection}-latest", 0, batches[-1]))
+
+
+def _since_snapshot(spark: SparkSession, collection: str, schema: T.StructType, high: int | None = None) -> DataFrame:
+    """The newest stored snapshot up to batch ``high``, and all rows stored after it."""
+    full = T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType(), True)])
+    snapshots = finished(spark, f"{collection}-latest")
+    upto = max((last for _, last in snapshots if high is None or last <= high), default=None)
+    if upto is None:
+        return _read_batches(spark, collection, full, high=high)
+    return spark.read.schema(full).parquet(snapshots[0, upto]).unionByName(_read_batches(spark, collection, full, upto + 1, high))
+
+
+def _latest_versions(history: DataFrame, keys: list[str]) -> DataFrame:
+    """The row of the highest batch id per key, with that id."""
+    values = [c for c in history.columns if c not in keys]
+    latest = history.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("_latest"))
+    return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
 
 
 def latest_per_key(history: DataFrame, keys: list[str]) -> DataFrame:
@@ -117,7 +181,12 @@ def read_latest(
     sink_format: str = "parquet",
     options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """The latest stored row per key, from files or a document store."""
+    """The latest stored row per key, from files or a document store.
+
+    Files are read from the newest stored snapshot on; older folders are not opened.
+    """
+    if sink_format == "parquet":
+        return latest_per_key(_since_snapshot(spark, collection, schema), keys)
     return latest_per_key(read_history(spark, collection, schema, sink_format, options), keys)
 
 
@@ -135,10 +204,7 @@ def write_snapshot(
     upto = history.agg(F.max(BATCH_ID)).first()[0]
     if upto is None:
         return None
-    covered = history.where(F.col(BATCH_ID) <= upto)
-    values = [c for c in covered.columns if c not in keys]
-    latest = covered.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("_latest"))
-    latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values]).write.parquet(snapshot)
+    _latest_versions(history.where(F.col(BATCH_ID) <= upto), keys).write.parquet(snapshot)
     return int(upto)
 
 

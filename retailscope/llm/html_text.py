@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,12 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Attributes up to the end of a tag.  Quotes count only after "=", and all may stay open to the end of the page, so
+#: no place is read twice and the time grows with the page's length.
+_ATTRIBUTES = r"(?:=\s*(?:\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))|[^>])*+"
 _MARKUP = re.compile(
     r"<!--.*?(?:--!?>|\Z)"
-    r"|<(?:svg|math)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*+(?<=/)>"
-    r"|<(?P<raw>script|style|noscript|template|textarea|title|select|svg|math|iframe|object|canvas)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*+>.*?(?:</(?P=raw)\b[^>]*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>"
-    r"|</?[a-z!?/][^>]*>",
+    rf"|<(?:svg|math)\b{_ATTRIBUTES}(?<=/)>"
+    rf"|<(?P<raw>script|style|noscript|template|textarea|title|select|svg|math|iframe|object|canvas)\b{_ATTRIBUTES}(?:>|\Z).*?(?:</(?P=raw)\b[^>]*+(?:>|\Z)|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})(?:>|\Z)"
+    r"|</?[!?/][^>]*+(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 _BLOCKS = set(
@@ -45,6 +49,8 @@ _FURNITURE_NAMES = set(
     "navigation newsletter notice notification pager pagination popup privacy promo promotion related reply replies respond "
     "search share sharing sidebar signup skip social sponsor sponsored subscribe subscription teaser toolbar warning widget".split()
 )
+#: Names that mark the same inside an article.
+_COMMENT_NAMES = set("comments disqus disqus_thread respond".split())
 _ARTICLE_NAMES = set("article articlebody content entry main post story".split())
 
 FEATURES = ["words", "links", "words_before", "links_before", "words_after", "links_after", "furniture", "article"]
@@ -88,14 +94,28 @@ class Element:
     furniture: int
     article: int
     parent: int
+    in_article: bool = False
     words: float = 0.0
     article_words: float = 0.0
 
 
-def _kind(tag: str, attributes: str) -> tuple[int, int]:
-    """Whether an element starts page furniture, and whether it starts an article."""
-    names = {p.lower() for m in _NAMES.finditer(attributes) for p in _NAME_PARTS.findall(m[2] or m[3] or m[4] or "")} if "=" in attributes else set()
-    furniture = tag in _FURNITURE_TAGS or bool(names & _FURNITURE_NAMES)
+def _kind(tag: str, attributes: str, in_article: bool) -> tuple[int, int]:
+    """Whether an element starts page furniture, and whether it starts an article.
+
+    Inside an article names are often made from its headings, so there only a
+    whole class name marks furniture, and of ids only those of reader comments.
+    """
+    names: set[str] = set()
+    for m in _NAMES.finditer(attributes) if "=" in attributes else ():
+        value = m[2] or m[3] or m[4] or ""
+        whole = set(value.lower().split())
+        if not in_article:
+            names |= {part.lower() for part in _NAME_PARTS.findall(value)}
+        elif m[1].lower() in ("class", "role"):
+            names |= whole
+        else:
+            names |= whole & _COMMENT_NAMES
+    furniture = tag in _FURNITURE_TAGS or bool(names & (_FURNITURE_NAMES | _COMMENT_NAMES))
     return int(furniture), int(not furniture and (tag in _ARTICLE_TAGS or bool(names & _ARTICLE_NAMES)))
 
 
@@ -105,13 +125,10 @@ def mark_blocks(blocks: list[Block], elements: list[Element], inside: list[int])
     A form or a named element is no furniture if it holds most of the page's text, or
     mostly an article, unless the page has an article elsewhere.
     """
-    in_article = [False] * len(elements)
-    for i, e in enumerate(elements):
-        in_article[i] = bool(e.article) or e.tag in _ARTICLE_TAGS or (i > 0 and in_article[e.parent])
     for block, i in zip(blocks, inside):
         words = len(block.text.split()) * (1 - block.links)
         elements[i].words += words
-        elements[i].article_words += words * in_article[i]
+        elements[i].article_words += words * elements[i].in_article
     for e in reversed(elements[1:]):
         elements[e.parent].words += e.words
         elements[e.parent].article_words += e.article_words
@@ -132,8 +149,8 @@ def text_blocks(page: str | None) -> list[Block]:
     blocks: list[Block] = []
     elements: list[Element] = [Element("", 0, 0, -1)]
     open_elements: list[int] = [0]
+    open_tags: Counter[str] = Counter()
     inside: list[int] = []  # the innermost element of each block
-    own = (0, 0)  # of a block that needs no end tag
     parts: list[tuple[str, bool]] = []
     in_link, at = False, 0
     page = page or ""
@@ -142,7 +159,7 @@ def text_blocks(page: str | None) -> list[Block]:
         text = " ".join(html.unescape("".join(t for t, _ in parts)).split())
         if text:
             linked = sum(len(html.unescape(t).split()) for t, link in parts if link)
-            blocks.append(Block(text, min(1.0, linked / len(text.split())), *own))
+            blocks.append(Block(text, min(1.0, linked / len(text.split())), 0, 0))
             inside.append(open_elements[-1])
         parts.clear()
 
@@ -157,18 +174,24 @@ def text_blocks(page: str | None) -> list[Block]:
             parts.append((" ", False))
         elif tag in _BLOCKS:
             close()
-            in_link, own = False, (0, 0)
+            in_link = False
             if tag in _SELF_ENDING:
-                own = (0, 0) if m["end"] else _kind(tag, m["attributes"])
-            elif not m["end"]:
-                furniture, article = _kind(tag, m["attributes"])
-                if tag == "header" and not any(elements[e].article or elements[e].tag in _ARTICLE_TAGS for e in open_elements):
+                continue  # names of headings, paragraphs and items say nothing about them
+            if not m["end"]:
+                around = elements[open_elements[-1]].in_article
+                furniture, article = _kind(tag, m["attributes"], around)
+                if tag == "header" and not around:
                     furniture, article = 1, 0
-                elements.append(Element(tag, furniture, article, open_elements[-1]))
+                inside_one = around or bool(article) or tag in _ARTICLE_TAGS
+                elements.append(Element(tag, furniture, article, open_elements[-1], inside_one))
                 open_elements.append(len(elements) - 1)
-            elif any(elements[e].tag == tag for e in open_elements):
-                while elements[open_elements.pop()].tag != tag:
-                    pass
+                open_tags[tag] += 1
+            elif open_tags[tag]:
+                while True:
+                    closed = elements[open_elements.pop()].tag
+                    open_tags[closed] -= 1
+                    if closed == tag:
+                        break
     parts.append((page[at:], in_link))
     close()
     mark_blocks(blocks, elements, inside)

@@ -1,3 +1,7 @@
+import time
+
+import pytest
+
 from retailscope.llm.html_text import LABELLED_BLOCKS, extract_main_text, is_main, main_text, train_tree
 
 TREE = train_tree()
@@ -44,6 +48,26 @@ def test_text_after_a_self_closed_icon():
     assert main_text(page, TREE) == "Before after.\nNext.\nLast."
 
 
+@pytest.mark.parametrize("outer", ["article", "main"])
+def test_names_inside_an_article_drop_none_of_it(outer):
+    parts = """<h2 id="related-work">Related work</h2><section id="search"><p>How to search.</p><p>More on it.</p></section>
+    <p class="warning">Mind the gap.</p><ul><li id="form">The form of it</ul><div class="privacy-policy">A policy.</div>"""
+    kept = "Related work\nHow to search.\nMore on it.\nMind the gap.\nThe form of it\nA policy."
+    comments = "<section id=comments><p>I liked this text a lot, and I will come back to read more.</p></section>"
+    assert main_text(f"<nav><a href=/>Home</a></nav><{outer}>{parts}{comments}</{outer}>", TREE) == kept
+
+
+def test_quotes_count_only_as_values():
+    assert main_text("<article><p class=it's>One.</p><p title = 'a>b' x=\"'>\">Two, it's.</p></article>", TREE) == "One.\nTwo, it's."
+
+
+@pytest.mark.parametrize("piece", ["<p ", "<p '\">", "<p a='\">", "<div>", "</script ", "<svg ", "<a b=\"", "<!-", "<", "</", "<script>", "= '", "<p =  "])
+def test_time_grows_with_length_alone(piece):
+    start = time.process_time()
+    main_text("<article>" + piece * (1_000_000 // len(piece)) + "</ul></div>" * 20_000, TREE)
+    assert time.process_time() - start < 30
+
+
 def test_rows_stay_whole(spark):
     article = "<article>" + "<p>word</p>" * 20_000
     rows = [(1, "u", article), (1, "u", article), (2, None, None), (None, "v", ""), (3, "w", "<"), (4, "x", "<!-- open"), (5, "y", "<p class='" + "<p " * 9999)]

@@ -6,8 +6,10 @@ and the document's probability is their noisy-or, 1 - prod(1 - p).  One bad
 sentence is then enough, and the fitted sentence scores point at it.
 
 Labels without any telling sentence are explained by one leak probability per
-document.  A sentence counts only for what its words add to the background, so
-the length of a text says nothing about it.
+document.  A sentence counts only for what its words add to the background.  When a
+text is scored, doubts do not add up: sentences that are more likely harmless than not
+count as much as the worst of them, however many there are.  So a long text of
+harmless sentences stays harmless, and one bad sentence is found in it.
 """
 
 from __future__ import annotations
@@ -113,20 +115,27 @@ def fit_noisy_or(bags: list[tuple[str, int]], epochs: int = 400, rate: float = 1
     return ToxicityModel(weights, float(leak))
 
 
+def combined(model: ToxicityModel, odds: np.ndarray, offending: float) -> float:
+    """Noisy-or of the leak and the sentences that reach ``offending``; without any, the larger of the leak and the worst sentence."""
+    bad = odds[odds >= -np.log1p(-offending)]
+    leak = np.logaddexp(0, model.leak)
+    return float(-np.expm1(-leak - bad.sum() if len(bad) else -max(leak, odds.max())))
+
+
 def score_text(model: ToxicityModel, text: str | None, offending: float = 0.5) -> tuple[float, int, str | None]:
     """Score of a text, how many sentences reach ``offending``, and the worst of those."""
     sentence, bucket, ends = sentence_words(text)
     if not len(sentence):
         return 0.0, 0, None
     odds = added_odds(np.bincount(sentence, model.weights[bucket]))
-    score = -np.expm1(-np.logaddexp(0, model.leak) - odds.sum())
+    score = combined(model, odds, offending)
     bad = int((odds >= -np.log1p(-offending)).sum())
     if not bad:
-        return float(score), 0, None
+        return score, 0, None
     worst = int(odds.argmax())
     start = ends[worst - 1] + 1 if worst else 0
     raw = text.encode("utf-8", "surrogatepass")[start : ends[worst] + 1]
-    return float(score), bad, raw.decode("utf-8", "replace").strip()
+    return score, bad, raw.decode("utf-8", "replace").strip()
 
 
 def toxicity_column(model: ToxicityModel, text: str = "text") -> Column:

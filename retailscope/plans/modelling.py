@@ -9,8 +9,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailscope.operators import features, projection, records, split
-from retailscope.schema import NON_ID_FIELDS, RECORD_FIELDS
+from retailscope.operators import features, label_index, projection, records, split
+from retailscope.schema import CATEGORICAL_FIELDS, NON_ID_FIELDS, RECORD_FIELDS
 from retailscope.sources.tables import customer_snapshot
 from retailscope.workspace import run_dir
 
@@ -68,9 +68,10 @@ def _feature_rows(p: Prepared) -> DataFrame:
 
 
 def index_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four categorical indexes of every complete record."""
-    p = prepare(spark, data_dir, "index_categoricals", save=False)
-    return p.transformed.select("customer_id", "split", *features.INDEXED)
+    """The four categorical indexes of every complete record, ranked by the train rows."""
+    rows = split_records(spark, data_dir).select("customer_id", "split", *CATEGORICAL_FIELDS)
+    ranks = label_index.rank_labels(rows.where(F.col("split") == split.TRAIN), CATEGORICAL_FIELDS)
+    return label_index.index_labels(rows, ranks, CATEGORICAL_FIELDS).select("customer_id", "split", *features.INDEXED)
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:

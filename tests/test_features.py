@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
-from retailscope.operators import features, projection, split
+from retailscope.operators import features, label_index, projection, split
 from retailscope.plans import modelling
 from tests.rows import record, records_df
 
@@ -78,3 +78,15 @@ def test_ties_between_labels_go_by_bytes(spark):
     values = ["\U0001f600", "�", "a"]
     model = StringIndexer(inputCol="v", outputCol="i", stringOrderType="frequencyDesc").fit(spark.createDataFrame([(v,) for v in values], "v string"))
     assert model.labels == sorted(values, key=str.encode)
+
+
+def test_labels_are_ranked_across_partitions(spark):
+    # Made-up labels for the test: 30,000 distinct ones, of which some are more frequent.
+    rows = spark.range(60_000).selectExpr("concat('c', id % 30000) AS city", "if(id % 3 = 0, NULL, if(id % 3 = 1, 'é', 'Z')) AS gender")
+    more = spark.createDataFrame([("c7", "é"), ("c12", "é"), ("c12", None)], "city string, gender string")
+    ranks = label_index.rank_labels(rows.union(more), ["city", "gender"])
+    got = {(r["column"], r["label"]): r["index"] for r in ranks.collect()}
+    order = ["c12", "c7", *sorted(f"c{i}" for i in range(30000) if i not in (7, 12))]
+    assert got == {("city", c): float(i) for i, c in enumerate(order)} | {("gender", "é"): 0.0, ("gender", "Z"): 1.0}
+    new = spark.createDataFrame([("c7", None), ("?", "Z")], "city string, gender string")
+    assert {(r.city_index, r.gender_index) for r in label_index.index_labels(new, ranks, ["city", "gender"]).collect()} == {(1.0, 2.0), (30000.0, 1.0)}

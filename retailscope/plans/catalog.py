@@ -9,6 +9,7 @@ from retailscope.plans import (
     batch_report,
     classification,
     clustering,
+    customer_base,
     customer_scores,
     exports,
     history,
@@ -21,7 +22,7 @@ from retailscope.plans import (
 
 _MODULES = [
     segment_reports, profiling, exports, streams, modelling, clustering, classification, anomalies, customer_scores, history,
-    batch_report, scheduled,
+    batch_report, scheduled, customer_base,
 ]
 _NOT_JOBS = {"message_stream"}  # gives a stream, which cannot be written as a table
 

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailscope.llm.supervision import held_out, sample_texts, training_labels
+from retailscope.llm.supervision import held_out, sample_documents, training_labels
 from retailscope.llm.words import IS_WORD_BYTE, hash_spans, runs
 
 _PUNCTUATION = np.frombuffer(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", dtype=np.uint8)
@@ -106,21 +106,51 @@ def fit_nonnegative_pu(
     return model
 
 
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, least_share: float = 0.3) -> float:
+    """Share of good rows among unlabelled ones, without any bad example.
+
+    Good rows of both sets score alike, and bad ones score lower.  So above any limit
+    the unlabelled share is at least the prior times the positive share, and where no bad row
+    is left the two are equal: the smallest ratio over all limits is the prior.  Each half of
+    the rows is scored by a model of the other half and compared down to ``least_share`` of its positives.
+    Bad rows that score well make the ratio too large, most of all in small samples, so two standard errors are taken off.
+    """
+    ratios = []
+    for half in (0, 1):
+        p, u = (x[half::2] if len(x) > 1 else x for x in (positive, unlabelled))
+        model = fit_nonnegative_pu(*(x[1 - half :: 2] if len(x) > 1 else x for x in (positive, unlabelled)), 0.5)
+        p, u = np.sort(model.scores(p)), np.sort(model.scores(u))
+        limits = np.quantile(p, np.linspace(0, 1 - least_share, 100))
+        ratios.append((1 - np.searchsorted(u, limits) / len(u)) / (1 - np.searchsorted(p, limits) / len(p)))
+    prior = np.mean(ratios, axis=0).min()
+    error = np.sqrt(max(prior * (1 - prior), 0) / len(unlabelled))
+    return float(np.clip(prior - 2 * error, 0.01, 0.99))
+
+
+def sample_statistics(documents: DataFrame, ids: DataFrame, max_rows: int) -> np.ndarray:
+    """Text statistics of a bounded sample, made where the texts are; these few numbers per text go to the driver."""
+
+    @F.pandas_udf("array<double>")
+    def statistics(texts: pd.Series) -> pd.Series:
+        return texts.map(text_statistics)
+
+    rows = sample_documents(documents, ids, max_rows).select("doc_id", statistics("text").alias("x")).toPandas()
+    return np.array(rows.sort_values("doc_id")["x"].tolist())
+
+
 def train_quality(documents: DataFrame, labels: DataFrame, max_positive: int = 8_000, max_unlabelled: int = 8_000) -> QualityModel | None:
     """Fit on bounded samples: trusted positives, and rows of any kind without their labels.
 
-    The class prior is the share of good rows among the labels outside the
-    held-out fold.  Returns None if these hold no good row.
+    Only labels of good rows outside the held-out fold are read; the class prior is
+    estimated from the two samples.  Returns None if there is no good row.
     """
-    known = training_labels(labels, "quality")
-    prior = known.agg(F.avg("label")).first()[0]
-    positive = sample_texts(documents, known.filter("label = 1"), max_positive)
+    good = training_labels(labels, "quality").filter("label = 1")
     anything = documents.filter(F.col("doc_id").isNotNull() & ~held_out("doc_id")).select("doc_id", F.lit(0).alias("label"))
-    unlabelled = sample_texts(documents, anything, max_unlabelled)
-    if not positive or not unlabelled:
+    positive = sample_statistics(documents, good, max_positive)
+    unlabelled = sample_statistics(documents, anything, max_unlabelled)
+    if not len(positive) or not len(unlabelled):
         return None
-    p, u = (np.array([text_statistics(t) for t, _ in rows]) for rows in (positive, unlabelled))
-    return fit_nonnegative_pu(p, u, min(float(prior), 0.99))
+    return fit_nonnegative_pu(positive, unlabelled, estimate_prior(positive, unlabelled))
 
 
 def quality_column(model: QualityModel | None, text: str = "text") -> Column:

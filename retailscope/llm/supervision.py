@@ -14,20 +14,20 @@ def held_out(doc_id: Column | str, folds: int = FOLDS) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == 0, F.lit(False))
 
 
-def sample_texts(documents: DataFrame, ids: DataFrame, max_rows: int) -> list[tuple[str, int]]:
-    """(text, label) of at most ``max_rows`` documents named by ``ids(doc_id, label)``.
+def sample_documents(documents: DataFrame, ids: DataFrame, max_rows: int) -> DataFrame:
+    """(doc_id, text, label) of at most ``max_rows`` documents named by ``ids(doc_id, label)``.
 
     The ids are taken in an order that a hash of them fixes, so the same tables
     give the same sample, and only that bounded list is sent to the scan.
     """
     chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    rows = (
-        documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-        .join(F.broadcast(chosen), "doc_id")
-        .dropDuplicates(["doc_id"])
-        .toPandas()
-        .sort_values("doc_id")
-    )
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
+
+
+def sample_texts(documents: DataFrame, ids: DataFrame, max_rows: int) -> list[tuple[str, int]]:
+    """(text, label) of the sampled documents."""
+    rows = sample_documents(documents, ids, max_rows).toPandas().sort_values("doc_id")
     return list(zip(rows["text"], rows["label"].astype(int)))
 
 

@@ -1,7 +1,10 @@
 import random
+from collections import Counter
 
 import numpy as np
+import pytest
 
+from retailscope.llm import near_duplicates
 from retailscope.llm.darts import dart_signature
 from retailscope.llm.graph import components
 from retailscope.llm.near_duplicates import keep_one_of_each, linked_pairs, near_duplicate_classes
@@ -57,16 +60,20 @@ def documents(rng):
         for _ in range(rng.randint(1, 12)):
             copy = [rng.choice(vocabulary) if rng.random() < rng.choice([0, 0.01, 0.02]) else w for w in base]
             rows.append((len(rows), " ".join(copy)))
+    line = " ".join(rng.choices(vocabulary, k=12)) + "\n"
+    rows += [(len(rows) + i, line * n) for i, n in enumerate([10, 11, 12, 20, 24, 60])]
     return rows + [(900, None), (901, ""), (902, "?!"), (903, "?!"), (904, "..."), (3, rows[3][1]), (None, rows[3][1]), (None, "alone")]
 
 
-def test_classes_equal_all_pairs(spark):
+@pytest.mark.parametrize("block", [256, 4])
+def test_classes_equal_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     rows = documents(random.Random(8))
     sets = {}
     for i, (_, text) in enumerate(rows):
         w = words(text)
-        sets[i] = {tuple(w[j : j + 5]) for j in range(max(1, len(w) - 4))} if w else {text or ""}
-    pairs = [(i, j) for i in sets for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+        sets[i] = Counter(tuple(w[j : j + 5]) for j in range(max(1, len(w) - 4))) if w else Counter([text or ""])
+    pairs = [(i, j) for i in sets for j in range(i) if (sets[i] & sets[j]).total() >= 0.8 * (sets[i] | sets[j]).total()]
     root = roots(pairs, sets)
     smallest = {}
     for i, r in root.items():
@@ -80,3 +87,17 @@ def test_classes_equal_all_pairs(spark):
     assert kept.columns == df.columns
     assert sorted((r.doc_id is None, r.doc_id or 0) for r in kept.collect()) == sorted((r not in smallest, smallest.get(r, 0)) for r in set(root.values()))
     assert near_duplicate_classes(df.limit(0)).count() == 0
+
+
+def test_a_large_group_of_copies_takes_work_in_proportion(spark, monkeypatch):
+    """Copies of one text in one class: each node meets at most two blocks, however many there are."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    rng = random.Random(2)
+    base = [f"w{i}" for i in range(300)]
+    texts = [" ".join("new" if i == at else w for i, w in enumerate(base)) for at in rng.sample(range(300), 200)]
+    placed = []
+    compare = near_duplicates.compare_blocks
+    monkeypatch.setattr(near_duplicates, "compare_blocks", lambda signed, at: placed.append(at.count()) or compare(signed, at))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.class_id, r.class_size) for r in near_duplicate_classes(df).collect()} == {(0, 200)}
+    assert placed == [400, 0]

@@ -23,7 +23,7 @@ QUERY_BLOCK, CANDIDATE_BLOCK = 4096, 16384
 QUERIES_AT_ONCE = 128
 #: Up to this width, sums of products of 8-bit integers are exact in single precision.
 EXACT_WIDTH = 1024
-PARTIAL = "query_id long, vec_id long, score double"
+PARTIAL = "query_row long, query_id long, vec_id long, score double"
 
 
 def quantise(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -48,17 +48,20 @@ def distance_bounds(a: tuple, b: tuple) -> tuple[np.ndarray, np.ndarray]:
     return near, np.sqrt(np.maximum(squared + slack, 0)) + error
 
 
-def block_neighbours(query_ids, queries, ids, vectors, k: int) -> list[tuple[int, list[tuple[float, int]]]]:
-    """For each query its k nearest of one block as sorted (distance, id), ties to the smaller id."""
+def block_neighbours(query_rows, queries, rows, ids, vectors, k: int) -> list[list[tuple[float, int]]]:
+    """For each query its k nearest of one block as sorted (distance, id), ties to the smaller id.
+
+    Only a query's own row is no neighbour of it; others may share its id or its vector.
+    """
     near, far = distance_bounds(quantise(queries), quantise(vectors))
-    own = query_ids[:, None] == ids
+    own = query_rows[:, None] == rows
     near[own] = far[own] = np.inf
     found = []
     limit = np.partition(far, min(k, far.shape[1]) - 1, axis=1)[:, min(k, far.shape[1]) - 1]
-    for i, query_id in enumerate(query_ids):
+    for i in range(len(queries)):
         left = np.flatnonzero((near[i] <= limit[i] * (1 + 1e-12)) & ~own[i])
         exact = np.sqrt(((vectors[left] - queries[i]) ** 2).sum(axis=1))
-        found.append((int(query_id), heapq.nsmallest(k, zip(exact.tolist(), ids[left].tolist()))))
+        found.append(heapq.nsmallest(k, zip(exact.tolist(), ids[left].tolist())))
     return found
 
 
@@ -77,19 +80,19 @@ def nearest_neighbours(embeddings: DataFrame, query_every: int = 100, k: int = 1
 
     Result: query_id, rank from 1, vec_id and score, the Euclidean distance in double
     precision.  Rows that are null, zero or not finite take no part, and vectors of
-    different lengths are no neighbours.  Where a vec_id is repeated, its least vector
-    counts.
+    different lengths are no neighbours.  Rows that share a vec_id are rows of their own:
+    each is a candidate, also for the others, and each query row has its k result rows.
     """
-    vectors = usable_vectors(embeddings).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    vectors = written(vectors.withColumn("width", F.size("vector")), "neighbour-vectors")
+    vectors = usable_vectors(embeddings).withColumn("width", F.size("vector")).withColumn("row", F.monotonically_increasing_id())
+    vectors = written(vectors, "neighbour-vectors")
     blocks = vectors.groupBy("width").agg(
         F.ceil(F.count("*") / CANDIDATE_BLOCK).cast("int").alias("blocks"),
         F.ceil(F.count_if(F.col("vec_id") % query_every == 0) / QUERY_BLOCK).cast("int").alias("query_blocks"),
     )
     placed = vectors.join(F.broadcast(blocks), "width").filter("query_blocks > 0")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    own = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
-    columns = ["width", "block", "query_block", "is_query", "vec_id", "vector"]
+    own = lambda n: F.pmod(F.xxhash64("row"), F.col(n)).cast("int")
+    columns = ["width", "block", "query_block", "is_query", "row", "vec_id", "vector"]
     candidates = placed.withColumn("block", own("blocks")).withColumn("query_block", every("query_blocks")).withColumn("is_query", F.lit(False))
     queries = (
         placed.filter(F.col("vec_id") % query_every == 0)
@@ -100,21 +103,20 @@ def nearest_neighbours(embeddings: DataFrame, query_every: int = 100, k: int = 1
 
     def search(key: tuple, pair: pa.Table) -> pa.Table:
         matrix = pair["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, key[0].as_py())
-        ids, is_query = pair["vec_id"].to_numpy(), pair["is_query"].to_numpy()
-        rows = []
+        numbers, ids, is_query = (pair[c].to_numpy() for c in ("row", "vec_id", "is_query"))
+        found = []
         if not is_query.all():
-            others = ids[~is_query], matrix[~is_query]
+            others = numbers[~is_query], ids[~is_query], matrix[~is_query]
             wanted = np.flatnonzero(is_query)
             for at in range(0, len(wanted), QUERIES_AT_ONCE):
                 some = wanted[at : at + QUERIES_AT_ONCE]
-                found = block_neighbours(ids[some], matrix[some], *others, k)
-                rows += [(query, other, distance) for query, best in found for distance, other in best]
-        query_id, vec_id, score = zip(*rows) if rows else ([], [], [])
-        return pa.table(
-            {"query_id": pa.array(query_id, pa.int64()), "vec_id": pa.array(vec_id, pa.int64()), "score": pa.array(score, pa.float64())}
-        )
+                for i, best in zip(some.tolist(), block_neighbours(numbers[some], matrix[some], *others, k)):
+                    found += [(numbers[i], ids[i], other, distance) for distance, other in best]
+        query_row, query_id, vec_id, score = zip(*found) if found else ([], [], [], [])
+        whole = {"query_row": query_row, "query_id": query_id, "vec_id": vec_id}
+        return pa.table({**{c: pa.array(v, pa.int64()) for c, v in whole.items()}, "score": pa.array(score, pa.float64())})
 
     pairs = candidates.select(columns).union(queries.select(columns)).groupBy("width", "block", "query_block")
-    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    order = Window.partitionBy("query_row").orderBy("score", "vec_id")
     best = pairs.applyInArrow(search, PARTIAL).withColumn("rank", F.row_number().over(order))
     return best.filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

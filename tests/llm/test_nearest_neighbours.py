@@ -4,10 +4,10 @@ from retailscope.llm import nearest_neighbours as nn
 
 
 def brute(rows, every, k):
-    usable = {i: np.array(v, float) for i, v in rows if v and all(x is not None and np.isfinite(x) for x in v) and any(v)}
-    for q, v in usable.items():
+    usable = [(i, np.array(v, float)) for i, v in rows if v and all(x is not None and np.isfinite(x) for x in v) and any(v)]
+    for row, (q, v) in enumerate(usable):
         if q % every == 0:
-            near = sorted((float(np.sqrt(((w - v) ** 2).sum())), i) for i, w in usable.items() if i != q and len(w) == len(v))
+            near = sorted((float(np.sqrt(((w - v) ** 2).sum())), i) for n, (i, w) in enumerate(usable) if n != row and len(w) == len(v))
             for rank, (d, i) in enumerate(near[:k], 1):
                 yield q, rank, i, d
 
@@ -18,6 +18,7 @@ def test_neighbours_equal_a_full_search(spark, monkeypatch):
     wide = (rng.normal(size=(300, 70)) * 10.0 ** rng.integers(-3, 4, (300, 1))).astype(np.float32)
     rows = [(i, v.tolist()) for i, v in enumerate([*grid, *wide])]
     rows += [(1000, None), (1010, []), (1020, [0.0] * 4), (1030, [1.0, None, 2.0, 3.0]), (1040, [float("nan")] * 4), (1050, [float("inf")] * 4), (1060, [5.0])]
+    rows += [rows[20], rows[31], (40, [1.5, 0.0, 0.0, 1.0]), (41, [1.0, 0.0, 0.5, 1.0])]  # repeated ids
     for sizes in ((4096, 16384, 128), (7, 50, 3)):
         for name, size in zip(("QUERY_BLOCK", "CANDIDATE_BLOCK", "QUERIES_AT_ONCE"), sizes):
             monkeypatch.setattr(nn, name, size)

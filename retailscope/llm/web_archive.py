@@ -32,10 +32,19 @@ from retailscope.workspace import run_dir
 RECORDS, INDEX = "archive/data.warc", "indexes/index.cdxj"
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MAX_BROADCAST_ROWS = 200_000
+#: Ranges are read one after another, so a task can take many.
+MAX_READERS = 20_000
 RESULT = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 _PAGE = "urn:page:"
 
 
+def open_store(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a folder under any of the names that Spark accepts for it."""
+    if folder.startswith("dbfs:/"):
+        folder = "/dbfs/" + folder.removeprefix("dbfs:").lstrip("/")
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", folder))
+
+
 def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
@@ -105,7 +114,7 @@ def write_packages(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:
         batch = next(batches, None)
         if batch is None:
             return
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = open_store(folder)
         store.create_dir(root)
         path = f"{root}/{uuid.uuid4().hex}.wacz"
         index, at = [], 0
@@ -129,7 +138,7 @@ def read_packages(packages: DataFrame, folder: str, range_bytes: int = 16 << 20)
     """The records of all packages, read in ranges of about ``range_bytes``; a row for each."""
 
     def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, _ = fs.FileSystem.from_uri(folder)
+        store, _ = open_store(folder)
         for path in (p for batch in batches for p in batch["path"].to_pylist()):
             with store.open_input_file(path) as file:
                 found = {m.name: m for m in members(file, file.size()) if m.stored}
@@ -149,21 +158,23 @@ def read_packages(packages: DataFrame, folder: str, range_bytes: int = 16 << 20)
             )
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, _ = fs.FileSystem.from_uri(folder)
+        store, _ = open_store(folder)
         names = [f.split()[0] for f in RESULT.split(", ")]
         types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()]
         for batch in batches:
             for path, at, lengths in zip(*(batch[c].to_pylist() for c in ("path", "start", "lengths"))):
                 rows = []
                 with store.open_input_file(path) as file:
-                    for length in lengths:
-                        rows.append(parse_record(read_range(file, at, length)))
-                        at += length
+                    data = memoryview(read_range(file, at, sum(lengths)))
+                start = 0
+                for length in lengths:
+                    rows.append(parse_record(bytes(data[start : start + length])))
+                    start += length
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     found = written(packages.mapInArrow(ranges, "path string, start long, lengths array<long>"), "web-archive-ranges")
-    # Their rows are small and their files are not: a task for each range, which Spark would else put together.
-    return found.repartition(max(1, found.count()), "path", "start").mapInArrow(read, RESULT)
+    # Their rows are small and their files are not, so Spark would put too many into one task.
+    return found.repartition(min(max(1, found.count()), MAX_READERS), "path", "start").mapInArrow(read, RESULT)
 
 
 def archive_pages(pages: DataFrame) -> DataFrame:

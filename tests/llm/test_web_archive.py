@@ -4,7 +4,7 @@ import zipfile
 
 import pytest
 
-from retailscope.llm import zip_ranges
+from retailscope.llm import web_archive, zip_ranges
 from retailscope.llm.web_archive import archive_pages, payload_digest
 
 
@@ -30,7 +30,10 @@ def test_members_are_found_in_any_directory_form(monkeypatch):
         zip_ranges.members(io.BytesIO(b"no archive"), 10)
 
 
-def test_pages_come_back(spark):
+@pytest.mark.parametrize("limits", [{}, {"MAX_BROADCAST_ROWS": 1, "MAX_READERS": 2}])
+def test_pages_come_back(spark, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(web_archive, name, value)
     rng = random.Random(5)
     pages = [(i, f"https://example.org/{i}\r\n x", rng.choice(["", "é\r\n\r\n<p>", "same", f"page {i} " * i])) for i in range(200)]
     pages += [(300, None, None), (None, "https://example.org", "same"), (None, "x", "only here"), (7, "again", "once")]

@@ -73,20 +73,25 @@ def rarest_terms(items: DataFrame, index: DataFrame, rare: int) -> DataFrame:
     )
 
 
-def aligned_starts(index: DataFrame, rarest: DataFrame) -> DataFrame:
-    """For each document and item, the starts its rare terms point at and how many do."""
+def aligned_places(index: DataFrame, rarest: DataFrame) -> DataFrame:
+    """For each document and item, the starts its rare terms point at, with the terms' places in the item."""
     return (
         index.join(broadcast_if_small(rarest, MAX_BROADCAST_ROWS), "term")
-        .select(*DOCUMENT, "item_id", "item_key", "window", (F.col("position") - F.col("place")).alias("start"))
+        .select(*DOCUMENT, "item_id", "item_key", "window", (F.col("position") - F.col("place")).alias("start"), "place")
         .repartition(*DOCUMENT)
-        .groupBy(*DOCUMENT, "item_id", "item_key", "window", "start")
-        .agg(F.count("*").alias("agreeing"))
+        .distinct()
     )
 
 
-def exact_matches(index: DataFrame, items: DataFrame, starts: DataFrame, rare: int) -> DataFrame:
+def enough_places(places: DataFrame, at: str, rare: int) -> DataFrame:
+    """The documents, items and values of ``at`` on which enough different rare terms agree."""
+    counted = places.groupBy(*DOCUMENT, "item_id", "item_key", "window", at).agg(F.count("*").alias("agreeing"))
+    return counted.filter(F.col("agreeing") >= F.least("window", F.lit(rare)))
+
+
+def exact_matches(index: DataFrame, items: DataFrame, places: DataFrame, rare: int) -> DataFrame:
     """(doc_id, text_key, item_id, position) of the words inside an occurring window."""
-    likely = written(starts.filter(F.col("agreeing") >= F.least("window", F.lit(rare))), "benchmark-starts")
+    likely = written(enough_places(places, "start", rare), "benchmark-starts")
     expected = likely.join(items.select("item_id", "item_key", "place", "term"), ["item_id", "item_key"]).select(
         *DOCUMENT, "item_id", "item_key", "window", "start", "term", (F.col("start") + F.col("place")).alias("position")
     )
@@ -110,12 +115,12 @@ def _join_documents(left: DataFrame, right: DataFrame, on: list[str]) -> DataFra
 
 
 def look_up(documents: DataFrame, benchmark: DataFrame, window: int, rare: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The index of ``documents``, the starts that rare terms point at, and the exact matches."""
+    """The index of ``documents``, the places that rare terms agree on, and the exact matches."""
     items = written(item_terms(benchmark, window), "benchmark-terms")
     index = build_index(documents, items)
     rarest = written(rarest_terms(items, index, rare), "benchmark-rare-terms")
-    starts = aligned_starts(index, rarest)
-    return index, starts, exact_matches(index, items, starts, rare)
+    places = aligned_places(index, rarest)
+    return index, places, exact_matches(index, items, places, rare)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10, rare: int = 3) -> DataFrame:
@@ -138,14 +143,10 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, window: int
     There is one row per input row.  A null text has no words, null item ids count
     as empty ones, and items without words match nothing.
     """
-    index, starts, hits = look_up(documents, benchmark, window, rare)
-    near = (
-        starts.withColumn("stretch", F.explode(F.array(F.floor(F.col("start") / slop), F.floor(F.col("start") / slop) + 1)))
-        .groupBy(*DOCUMENT, "item_id", "item_key", "window", "stretch")
-        .agg(F.sum("agreeing").alias("agreeing"))
-        .filter(F.col("agreeing") >= F.least("window", F.lit(rare)))
-        .select(*DOCUMENT, F.col("item_id").alias("near_item"))
-    )
+    index, places, hits = look_up(documents, benchmark, window, rare)
+    stretches = F.explode(F.array(F.floor(F.col("start") / slop), F.floor(F.col("start") / slop) + 1))
+    within = places.withColumn("stretch", stretches).drop("start").distinct()
+    near = enough_places(within, "stretch", rare).select(*DOCUMENT, F.col("item_id").alias("near_item"))
     ends = index.filter(F.col("term") == F.xxhash64(F.lit(END))).select(*DOCUMENT, F.col("position").alias("n_words"))
     columns = [*DOCUMENT, "n_words", "position", "item_id", "near_item"]
     missing = {"n_words": "int", "position": "int", "item_id": "string", "near_item": "string"}

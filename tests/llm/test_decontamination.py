@@ -1,6 +1,9 @@
 import hashlib
 import random
 
+import pytest
+
+from retailscope.llm import decontamination
 from retailscope.llm.decontamination import drop_contaminated, find_benchmark_text
 from tests.llm.brute import words
 
@@ -20,7 +23,9 @@ def expected(text, items, window=10):
     return len(w), len(hit), len(found), hashlib.sha256(",".join(sorted(found)).encode()).hexdigest(), bool(hit)
 
 
-def test_matches_equal_a_search_of_every_window(spark):
+@pytest.mark.parametrize("broadcast_rows", [200_000, 1])
+def test_matches_equal_a_search_of_every_window(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_ROWS", broadcast_rows)
     rng = random.Random(11)
     vocabulary = ["the", "of", "The", "ÉTÉ", "x1"] + [f"w{i}" for i in range(30)]
     text = lambda n: " ".join(rng.choices(vocabulary, k=n))
@@ -51,6 +56,12 @@ def test_edited_copies_are_near_matches(spark):
     assert (out[3].contaminated, out[3].n_near_items) == (True, 1)
 
 
+def test_repeated_rows_and_terms_make_no_near_match(spark):
+    item = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(12)))], "item_id long, text string")
+    documents = spark.createDataFrame([(1, "w1 w2 and later"), (2, "w1 w1 w1 and w2")] * 3, "doc_id long, text string")
+    assert [r.n_near_items for r in find_benchmark_text(documents, item).collect()] == [0] * 6
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, "some words")], "item_id long, text string")

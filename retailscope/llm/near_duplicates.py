@@ -162,17 +162,21 @@ def open_blocks(placed: DataFrame, classes: DataFrame) -> DataFrame:
     return located.join(sides, ["root", "cell"]).select("node", "root", "block")
 
 
-def verified_links(signed: DataFrame, groups: DataFrame) -> DataFrame:
-    """(a, b) links that hold exactly, enough of them to connect each class of ``groups(node, root, elements)``."""
+def verified_classes(signed: DataFrame, groups: DataFrame) -> DataFrame:
+    """(node, root) of the nodes of ``groups(node, root, elements)`` that links which hold exactly connect with others."""
     blocks = written(groups.groupBy("root").agg(blocks_needed().alias("blocks")), "near-duplicate-blocks")
     placed = written(groups.join(blocks, "root"), "near-duplicate-groups")
     layout = F.explode(F.when(F.col("blocks") > 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
     block = F.pmod(F.xxhash64("node", "layout"), F.col("blocks")) * 2 + F.col("layout")
-    links = written(compare_blocks(signed, placed.withColumn("layout", layout).select("node", "root", block.alias("block"))), "near-duplicate-links")
+    classes = components(compare_blocks(signed, placed.withColumn("layout", layout).select("node", "root", block.alias("block"))))
     divided = placed.filter("blocks > 1")
     if divided.isEmpty():
-        return links
-    return links.union(compare_blocks(signed, written(open_blocks(divided, components(links)), "near-duplicate-open")))
+        return classes
+    apart = written(open_blocks(divided, classes), "near-duplicate-open")
+    links = written(compare_blocks(signed, apart), "near-duplicate-links")
+    if links.isEmpty():
+        return classes
+    return components(links.union(classes.filter("node != root").select("node", "root")))
 
 
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
@@ -191,7 +195,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
         "near-duplicate-nodes",
     )
     groups = candidate_groups(signed, nodes).join(nodes.select("node", "elements"), "node")
-    classes = components(verified_links(signed, groups))
+    classes = verified_classes(signed, groups)
     rooted = written(nodes.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node")), "near-duplicate-nodes")
     of_class = rooted.groupBy("root").agg(F.min("first").alias("first"), F.sum("rows").alias("class_size"))
     of_content = written(rooted.select("content", "root").join(written(of_class, "near-duplicate-classes"), "root"), "near-duplicate-nodes")

@@ -43,6 +43,18 @@ def test_components_equal_union_find(spark):
     assert got == roots([p for p in pairs if p[0] != p[1]], {n for p in pairs if p[0] != p[1] for n in p})
 
 
+def test_components_of_paths_and_hubs_spread_over_tasks(spark):
+    rng = random.Random(5)
+    names = rng.sample(range(10**6), 700)
+    pairs = list(zip(names[:300], names[1:301])) + [(names[400], n) for n in names[401:600]] + [(names[650], names[651])] * 40
+    rng.shuffle(pairs)
+    spread = spark.createDataFrame(pairs, "a long, b long").repartition(40)
+    got = [(r.node, r.root) for r in components(spread).collect()]
+    assert len(got) == len(dict(got))
+    assert dict(got) == roots(pairs, {n for p in pairs for n in p})
+    assert components(spread.filter("a < 0")).isEmpty()
+
+
 def test_linked_pairs_connect_all_links():
     rng = np.random.default_rng(3)
     base = np.arange(50, dtype=np.uint32)

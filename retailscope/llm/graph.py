@@ -59,12 +59,13 @@ def _joined_locally(edges: DataFrame) -> DataFrame:
 def components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of the undirected ``edges(a, b)`` between different nodes; root is the component's least node.
 
-    Tasks first replace the edges they hold by fewer ones.  Then each node hands all its
-    neighbours to the least node it knows, until every node knows only its root.  The least
-    nodes are stored before they meet the edges, so that a node with very many neighbours
-    meets them in a join that Spark can split, and not in one group.
+    Repeated edges go first, and tasks replace the edges they hold by fewer ones.  Then
+    each node hands all its neighbours to the least node it knows, until every node knows
+    only its root.  The least nodes are stored before they meet the edges, so that a node
+    with very many neighbours meets them in a join that Spark can split, and not in one group.
     """
-    edges = written(_joined_locally(edges.withColumn("moved", F.lit(True))), "components")
+    distinct = edges.filter("a != b").select("a", "b").distinct()
+    edges = written(_joined_locally(distinct.withColumn("moved", F.lit(True))), "components")
     while True:
         both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = written(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root")), "components")

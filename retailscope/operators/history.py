@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailscope.functions.labels import is_at_risk
+from retailscope.functions.times import utc_month
 from retailscope.schema import ID_COLUMN, NON_ID_FIELDS
 
 MESSAGE_ORDER = ["timestamp", "topic", "partition", "offset"]
@@ -56,3 +57,38 @@ def at_risk_episodes(parsed_messages: DataFrame) -> DataFrame:
             F.max("recovered_at").alias("recovered_at"),
         )
     )
+
+
+def month_end_states(parsed_messages: DataFrame) -> DataFrame:
+    """Whether each customer was at risk after its last telling message of each UTC month."""
+    told = parsed_messages.dropna(subset=[ID_COLUMN, "days_since_last_purchase", "satisfaction_level"])
+    return told.groupBy(ID_COLUMN, utc_month("timestamp").alias("month")).agg(F.max_by(is_at_risk(), F.struct(*MESSAGE_ORDER)).alias("at_risk"))
+
+
+def forecast_at_risk(states: DataFrame) -> DataFrame:
+    """Probability that each known customer ends the last month of ``states`` at risk, beside what happened.
+
+    ``states`` are those of ``month_end_states``.  The forecast is how often customers in
+    the same state at a month's start were at risk at its end, over all earlier months,
+    with one imagined month of each outcome.  In a month without messages a state stays.
+    """
+    last = states.agg(F.max("month").alias("last_month"))
+    in_order = Window.partitionBy(ID_COLUMN).orderBy("month")
+    known = (
+        states.withColumn("next_month", F.lead("month").over(in_order))
+        .withColumn("next_at_risk", F.lead("at_risk").over(in_order))
+        .join(F.broadcast(last), F.col("month") < F.col("last_month"))
+    )
+    changed = F.coalesce(F.col("next_month") < F.col("last_month"), F.lit(False))
+    until = F.least("next_month", "last_month")  # skips null
+    stayed = F.months_between(until, "month").cast("long") - 1
+    rates = known.groupBy(F.col("at_risk").alias("was_at_risk")).agg(
+        (
+            (F.count_if(changed & F.col("next_at_risk")) + F.sum(F.when(F.col("at_risk"), stayed).otherwise(0)) + 1)
+            / (F.count_if(changed) + F.sum(stayed) + 2)
+        ).alias("probability")
+    )
+    latest = known.where(~changed).select(
+        ID_COLUMN, F.col("at_risk").alias("was_at_risk"), F.coalesce("next_at_risk", "at_risk").alias("at_risk")
+    )
+    return latest.join(F.broadcast(rates), "was_at_risk").select(ID_COLUMN, "was_at_risk", "at_risk", "probability")

@@ -32,6 +32,14 @@ def at_risk_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.at_risk_episodes(_timed_messages(spark, data_dir, fields))
 
 
+def forecast_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast of who is at risk at the end of the last month, from the months before, beside what happened."""
+    path = f"{run_dir(spark, 'forecast_at_risk')}/month_end_states.parquet"
+    fields = ["customer_id", "days_since_last_purchase", "satisfaction_level"]
+    history.month_end_states(_timed_messages(spark, data_dir, fields)).write.parquet(path)
+    return history.forecast_at_risk(spark.read.parquet(path))
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly distance of every field's distribution from the models' training rows."""
     train = split_records(spark, data_dir).where(F.col("split") == split.TRAIN)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from retailscope.llm.darts import band_hashes, dart_signature
 from retailscope.llm.graph import components
-from retailscope.llm.store import written
+from retailscope.llm.store import likely_among, written
 from retailscope.llm.words import hash_spans, mix, shingle_hashes, text_bytes, word_hashes
 
 SHINGLE_WORDS = 5
@@ -88,7 +88,8 @@ def candidate_groups(signed: DataFrame, nodes: DataFrame) -> DataFrame:
     buckets = written(of_nodes.select(F.col("row").alias("node"), F.explode("bands").alias("bucket")), "near-duplicate-buckets")
     leaders = buckets.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
     leaders = written(leaders.filter("leader != last").select("bucket", "leader"), "near-duplicate-leaders")
-    return components(buckets.join(leaders.hint("merge"), "bucket").select(F.col("node").alias("a"), F.col("leader").alias("b")))
+    shared = likely_among(buckets, "bucket", leaders, "bucket")
+    return components(shared.join(leaders.hint("merge"), "bucket").select(F.col("node").alias("a"), F.col("leader").alias("b")))
 
 
 def linked_pairs(sets: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
@@ -129,7 +130,7 @@ def compare_blocks(signed: DataFrame, placed: DataFrame) -> DataFrame:
         pairs = linked_pairs([np.frombuffer(s, np.uint32) for s in block["shingles"].to_pylist()], SIMILARITY)
         return pa.table({k: pa.array([nodes[p[i]] for p in pairs], pa.int64()) for i, k in enumerate("ab")})
 
-    sets = signed.join(placed.hint("merge"), signed["row"] == placed["node"])
+    sets = likely_among(signed, "row", placed, "node").join(placed.hint("merge"), signed["row"] == placed["node"])
     return sets.select("root", "block", "node", "shingles").groupBy("root", "block").applyInArrow(compare, "a long, b long")
 
 

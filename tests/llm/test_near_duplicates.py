@@ -113,3 +113,21 @@ def test_a_large_group_of_copies_takes_work_in_proportion(spark, monkeypatch):
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {(r.class_id, r.class_size) for r in near_duplicate_classes(df).collect()} == {(0, 200)}
     assert placed == [400, 0]
+
+
+def test_only_candidates_are_shuffled_with_their_shingles(spark, monkeypatch):
+    """Of many unrelated texts and one pair, the comparison's join gets little more than the pair."""
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices([f"w{i}" for i in range(500)], k=40)) for _ in range(300)]
+    joined = []
+    among = near_duplicates.likely_among
+
+    def counted(df, column, keys, key):
+        kept = among(df, column, keys, key)
+        joined.append((column, kept.count()))
+        return kept
+
+    monkeypatch.setattr(near_duplicates, "likely_among", counted)
+    df = spark.createDataFrame(list(enumerate([*texts, texts[0] + " more"])), "doc_id long, text string")
+    assert {r.doc_id for r in near_duplicate_classes(df).filter("class_size > 1").collect()} == {0, 300}
+    assert [n for column, n in joined if column == "row"] == [2]

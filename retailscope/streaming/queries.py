@@ -8,7 +8,12 @@ version tagged with its batch id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import zlib
+from collections.abc import Iterator
+from itertools import islice
+
+from pyspark import RDD
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -94,19 +99,34 @@ def start_at_risk_query(record_stream, collection, checkpoint, trigger=None, **s
     )
 
 
+#: So many lines are compressed together.
+LINES_AT_ONCE = 20_000
+
+
+def packed_lines(batch: DataFrame) -> RDD[bytes]:
+    """Every row as a line of text, values untruncated; many lines compressed together."""
+
+    def pack(rows: Iterator[Row]) -> Iterator[bytes]:
+        lines = (" | ".join("NULL" if v is None else str(v) for v in row) for row in rows)
+        while block := list(islice(lines, LINES_AT_ONCE)):
+            yield zlib.compress("\n".join(block).encode())
+
+    return batch.rdd.mapPartitions(pack)
+
+
 def print_batch(batch: DataFrame, batch_id: int) -> None:
     """Prints a whole micro-batch, values untruncated, one row per line.
 
-    Rows reach the driver one partition at a time, so a large batch never
-    has to fit in driver memory at once.
+    Lines are made by the tasks and reach the driver compressed, one partition at a
+    time, so a large batch never has to fit in driver memory at once.
     """
     n = batch.count()
     if not n:
         return
     print(f"-- batch {batch_id}: {n} rows")
     print(" | ".join(batch.columns))
-    for row in batch.toLocalIterator(prefetchPartitions=False):
-        print(" | ".join("NULL" if v is None else str(v) for v in row))
+    for block in packed_lines(batch).toLocalIterator(prefetchPartitions=False):
+        print(zlib.decompress(block).decode())
 
 
 def start_console_query(

@@ -126,6 +126,16 @@ def test_empty_batch_writes_nothing(spark, scratch):
     assert collections.read_history(spark, f"{scratch}/empty", schema).count() == 0
 
 
+def test_printed_lines_reach_the_driver_compressed(spark, capsys):
+    columns = ["id", "CASE WHEN id % 3 > 0 THEN 'Städtchen' END AS city", "id / 8 AS spend"]
+    batch = spark.range(0, 50_000, 1, 2).selectExpr(*columns)
+    lines = [f"{i} | {'Städtchen' if i % 3 else 'NULL'} | {i / 8}" for i in range(50_000)]
+    sq.print_batch(batch, 7)
+    assert capsys.readouterr().out.splitlines() == ["-- batch 7: 50000 rows", "id | city | spend", *lines]
+    blocks = sq.packed_lines(batch).collect()
+    assert len(blocks) == 4 and sum(map(len, blocks)) < len("\n".join(lines)) / 3
+
+
 def test_console_prints_every_batch(spark, odd, scratch, capsys):
     write_message_files(spark, odd, f"{scratch}/source", 2)
     stream = sq.at_risk_alerts(messages.records_of(
